@@ -1,0 +1,16 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side is broadcast only when it is proven small: at most this many rows.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after counting the rows of ``df``; otherwise leave the choice
+    (sort-merge join with adaptive skew splitting) to Spark.  ``df`` should be materialized,
+    so the count is cheap."""
+    return F.broadcast(df) if df.count() <= max_rows else df
