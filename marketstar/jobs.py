@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from marketstar.operators.numbering import with_positions
 from marketstar.plans import customers, growth, quality, rfm, sales, views
-from marketstar.plans.warehouse import build_star, star_for
+from marketstar.plans.warehouse import raw_for, star_for
 from marketstar.session import new_work_dir
 from marketstar.sinks import reports, warehouse_store
 from marketstar.sources import raw as sources
-from marketstar.sources.raw import read_raw_inputs
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the star from raw files, audit keys, store the five tables; row counts per table."""
-    star = build_star(read_raw_inputs(spark, source_dir))
+    star = star_for(spark, source_dir)
     target = warehouse_dir or new_work_dir(spark, "warehouse")
     return warehouse_store.write_warehouse(star, target)
 
@@ -74,7 +73,7 @@ def write_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | N
 
 
 def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.constraint_audit(star_for(spark, source_dir).tables())
+    return warehouse_store.audit_of(star_for(spark, source_dir))
 
 
 # Data quality -----------------------------------------------------------------------------
@@ -100,11 +99,11 @@ def load_quality_report(spark, source_dir):
 
 
 def fact_drop_reasons(spark, source_dir):
-    return quality.fact_drop_reasons(read_raw_inputs(spark, source_dir))
+    return quality.fact_drop_reasons(raw_for(spark, source_dir))
 
 
 def duplicate_row_report(spark, source_dir):
-    return quality.duplicate_row_report(read_raw_inputs(spark, source_dir))
+    return quality.duplicate_row_report(raw_for(spark, source_dir))
 
 
 def zip_state_conflicts(spark, source_dir):
@@ -116,7 +115,7 @@ def city_spelling_variants(spark, source_dir):
 
 
 def untranslated_categories(spark, source_dir):
-    raw = read_raw_inputs(spark, source_dir)
+    raw = raw_for(spark, source_dir)
     return quality.untranslated_categories(raw.product_rows, raw.category_names, raw.purchase_lines)
 
 

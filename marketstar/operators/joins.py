@@ -11,6 +11,10 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the rows of ``df``; otherwise leave the choice
-    (sort-merge join with adaptive skew splitting) to Spark.  ``df`` should be materialized,
-    so the count is cheap."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    (sort-merge join with adaptive skew splitting) to Spark.
+
+    ``df`` is cached while it is counted, so the join reuses the rows instead of
+    recomputing them; losing a cached block only means recomputing it.
+    """
+    cached = df.cache()
+    return F.broadcast(cached) if cached.count() <= max_rows else cached

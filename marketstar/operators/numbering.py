@@ -31,7 +31,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = new_work_dir(spark, "positions")
     df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).write.parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
     located = stored.select(
         "*",
         F.col("_metadata.file_path").alias(_FILE),

@@ -47,19 +47,12 @@ def dim_customers(buyer_rows: DataFrame) -> DataFrame:
     )
 
 
-def translated_products(product_rows: DataFrame, category_names: DataFrame) -> DataFrame:
-    """Products whose local category equals a lookup name exactly, with the English name."""
-    lookup = category_names.select("category_portuguese", "category_english")
-    return product_rows.select("product_id", "category_portuguese").join(
-        broadcast_if_small(lookup), "category_portuguese")
-
-
 def dim_products(product_rows: DataFrame, category_names: DataFrame) -> DataFrame:
     """Products with an English category and a distinct surrogate key; others are dropped."""
     keyed = product_rows.select(F.monotonically_increasing_id().alias("product_key"),
                                 "product_id", "category_portuguese")
     lookup = category_names.select("category_portuguese", "category_english")
-    return keyed.join(broadcast_if_small(lookup), "category_portuguese").select(
+    return keyed.join(lookup, "category_portuguese").select(
         "product_key", "product_id", "category_english")
 
 
@@ -104,15 +97,13 @@ def order_side(purchases: DataFrame, customers: DataFrame, geography: DataFrame,
     buyers = customers.select("customer_key", "customer_id", "customer_unique_id", "zip_code",
                               F.col("state").alias("buyer_state"))
     geo = geography.select("geography_key", "zip_code", F.col("state").alias("geo_state"))
-    return (orders.join(buyers, "customer_id")
-            .join(broadcast_if_small(geo), "zip_code"))
+    return orders.join(buyers, "customer_id").join(geo, "zip_code")
 
 
 def sales_lines(purchase_lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The enriched fact: one row per fact line with keys, measures and report attributes."""
     items = purchase_lines.select("order_id", "product_id", "price", "freight_value")
-    resolved = (items.join(broadcast_if_small(products), "product_id")
-                .join(orders, "order_id"))
+    resolved = items.join(products, "product_id").join(orders, "order_id")
     return resolved.select(
         F.monotonically_increasing_id().alias("sale_id"),
         "customer_key", "product_key", "geography_key",
@@ -156,29 +147,44 @@ class Star:
 def build_star(raw: RawInputs, start: date = CALENDAR_START, end: date = CALENDAR_END) -> Star:
     """Build the warehouse from raw inputs.
 
-    The small dimensions and the joined lines are written to the shared folder once, so
-    their generated keys are fixed and every later report reads files, not joins.
+    The product and geography dimensions are counted and broadcast when proven small; the
+    joined lines are written once to the shared folder, which fixes their generated ids
+    and lets every later report read files instead of repeating the joins.
     """
     spark = raw.purchases.sparkSession
     customers = dim_customers(raw.buyer_rows)
-    products = materialize(dim_products(raw.product_rows, raw.category_names), "dim_products")
-    geography = materialize(dim_geography(raw.geo_points), "dim_geography")
+    products = broadcast_if_small(dim_products(raw.product_rows, raw.category_names))
+    geography = broadcast_if_small(dim_geography(raw.geo_points))
     orders = order_side(raw.purchases, customers, geography, start, end)
     lines = materialize(sales_lines(raw.purchase_lines, orders, products), "sales_lines")
     return Star(customers, products, geography, dim_time(spark, start, end), lines, (start, end))
 
 
 _STARS: dict[tuple, Star] = {}
+_RAW: dict[tuple, RawInputs] = {}
+
+
+def _key(spark: SparkSession, source_dir: str, fmt: str) -> tuple:
+    return spark.sparkContext.applicationId, source_dir.rstrip("/"), fmt
+
+
+def raw_for(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> RawInputs:
+    """The raw inputs of ``source_dir``, opened once per session."""
+    key = _key(spark, source_dir, fmt)
+    if key not in _RAW:
+        _RAW[key] = read_raw_inputs(spark, source_dir, fmt)
+    return _RAW[key]
 
 
 def star_for(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Star:
     """The star for ``source_dir``, built once per session and shared by every report."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), fmt)
+    key = _key(spark, source_dir, fmt)
     if key not in _STARS:
-        _STARS[key] = build_star(read_raw_inputs(spark, source_dir, fmt))
+        _STARS[key] = build_star(raw_for(spark, source_dir, fmt))
     return _STARS[key]
 
 
 def forget_stars() -> None:
-    """Drop the per-session cache, e.g. after the raw files changed."""
+    """Drop the per-session caches, e.g. after the raw files changed."""
     _STARS.clear()
+    _RAW.clear()

@@ -26,9 +26,16 @@ def table_path(warehouse_dir: str, table: str) -> str:
     return f"{warehouse_dir.rstrip('/')}/{table}"
 
 
+def audit_of(star: Star) -> DataFrame:
+    """The constraint audit of ``star``, computed once and kept with it (about 25 rows)."""
+    if "audit" not in star.extras:
+        star.extras["audit"] = constraint_audit(star.tables()).cache()
+    return star.extras["audit"]
+
+
 def check_keys(star: Star) -> DataFrame:
     """Run the constraint audit; raise if a key rule fails.  Returns the audit."""
-    audit = constraint_audit(star.tables())
+    audit = audit_of(star)
     bad = key_violations(audit).collect()  # at most nine rule rows
     if bad:
         detail = ", ".join(f"{r.table_name} {r.rule}: {r.violations}" for r in bad)
