@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.operators.numbering import with_positions
-from marketstar.plans import customers, growth, quality, rfm, sales, views
+from marketstar.plans import approx, customers, growth, quality, rfm, sales, views
 from marketstar.plans.warehouse import raw_for, star_for
 from marketstar.session import new_work_dir
 from marketstar.sinks import reports, warehouse_store
+from marketstar.streaming import jobs as stream_jobs
 from marketstar.sources import raw as sources
 
 
@@ -311,3 +312,48 @@ def export_category_report(spark, source_dir, path: str | None = None):
     """Category revenue per year (2017, 2018) as a headed CSV; returns the file read back."""
     report = sales.category_by_year(_lines(spark, source_dir))
     return reports.export_csv(report, path or new_work_dir(spark, "category_report"))
+
+
+# Approximate analyses ---------------------------------------------------------------------
+
+def heavy_hitter_products(spark, source_dir):
+    return approx.heavy_hitter_products(sources.load_order_items(spark, source_dir))
+
+
+def approx_distinct_persons_by_month(spark, source_dir):
+    return approx.approx_distinct_persons_by_month(_lines(spark, source_dir))
+
+
+def approx_line_value_quantiles(spark, source_dir):
+    return approx.approx_line_value_quantiles(_lines(spark, source_dir))
+
+
+# Streaming --------------------------------------------------------------------------------
+
+def _streams(spark, source_dir):
+    orders = stream_jobs.stream_table(spark, source_dir, "purchases", glob="purchases.parquet")
+    lines = stream_jobs.stream_table(spark, source_dir, "purchase_lines", glob="purchase_lines.parquet")
+    return orders, lines
+
+
+def streaming_order_dedup(spark, source_dir, work_dir: str | None = None):
+    """Stream the purchases file(s) of ``source_dir`` into a de-duplicated order table."""
+    work = work_dir or new_work_dir(spark, "order_dedup")
+    orders = stream_jobs.stream_table(spark, source_dir, "purchases", glob="purchases.parquet")
+    return stream_jobs.run_order_dedup(orders, f"{work}/orders", f"{work}/_checkpoint")
+
+
+def streaming_fact_append(spark, source_dir, work_dir: str | None = None):
+    """Stream orders and lines into the stored fact, resolved against static dimensions."""
+    work = work_dir or new_work_dir(spark, "fact_append")
+    orders, lines = _streams(spark, source_dir)
+    return stream_jobs.run_fact_append(orders, lines, raw_for(spark, source_dir), f"{work}/fact_sales",
+                                       f"{work}/_checkpoint")
+
+
+def streaming_daily_gmv(spark, source_dir, work_dir: str | None = None):
+    """Maintain GMV per purchase day while orders and lines stream in."""
+    work = work_dir or new_work_dir(spark, "daily_gmv")
+    orders, lines = _streams(spark, source_dir)
+    return stream_jobs.run_daily_gmv(orders, lines, raw_for(spark, source_dir), f"{work}/daily_gmv",
+                                     f"{work}/_checkpoint")
