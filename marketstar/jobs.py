@@ -357,3 +357,34 @@ def streaming_daily_gmv(spark, source_dir, work_dir: str | None = None):
     orders, lines = _streams(spark, source_dir)
     return stream_jobs.run_daily_gmv(orders, lines, raw_for(spark, source_dir), f"{work}/daily_gmv",
                                      f"{work}/_checkpoint")
+
+
+# End-to-end run ---------------------------------------------------------------------------
+
+def full_analysis_run(spark, source_dir, run_dir: str | None = None):
+    """Warehouse, checks, reports, KPIs, segments and views in one restartable run."""
+    from marketstar.plans import analysis_run
+    return analysis_run.run(raw_for(spark, source_dir), run_dir or new_work_dir(spark, "analysis_run"))
+
+
+# Models -----------------------------------------------------------------------------------
+
+def rfm_kmeans_clusters(spark, source_dir):
+    from marketstar.plans import models
+    return models.rfm_kmeans_clusters(_lines(spark, source_dir))
+
+
+def repeat_purchase_propensity(spark, source_dir):
+    from marketstar.plans import models
+    return models.repeat_purchase_propensity(_lines(spark, source_dir))
+
+
+def monthly_gmv_forecast(spark, source_dir):
+    from marketstar.plans import models
+    return models.monthly_gmv_forecast(_lines(spark, source_dir))
+
+
+def customer_identity_resolution(spark, source_dir):
+    from marketstar.plans import models
+    return models.customer_identity_resolution(sources.load_customers(spark, source_dir),
+                                               sources.load_orders(spark, source_dir))
