@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.operators.numbering import with_positions
-from marketstar.plans import approx, customers, growth, quality, rfm, sales, views
+from marketstar.plans import approx, basket, customers, growth, quality, rfm, sales, views
 from marketstar.plans.warehouse import raw_for, star_for
 from marketstar.session import new_work_dir
 from marketstar.sinks import reports, warehouse_store
@@ -316,6 +316,10 @@ def export_category_report(spark, source_dir, path: str | None = None):
 
 # Approximate analyses ---------------------------------------------------------------------
 
+def category_pairs_in_orders(spark, source_dir):
+    return basket.category_pairs(_lines(spark, source_dir))
+
+
 def heavy_hitter_products(spark, source_dir):
     return approx.heavy_hitter_products(sources.load_order_items(spark, source_dir))
 
