@@ -15,7 +15,7 @@ from marketstar.operators.numbering import with_positions
 from marketstar.plans import approx, basket, customers, growth, quality, rfm, sales, views
 from marketstar.plans.warehouse import raw_for, star_for
 from marketstar.session import new_work_dir
-from marketstar.sinks import reports, warehouse_store
+from marketstar.sinks import incremental, reports, warehouse_store
 from marketstar.streaming import jobs as stream_jobs
 from marketstar.sources import raw as sources
 
@@ -73,6 +73,18 @@ def write_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     return warehouse_store.write_warehouse(star, target)
 
 
+def incremental_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str,
+                        batch_id: str | None = None) -> DataFrame:
+    """Add the raw files in ``source_dir`` to the incremental warehouse at ``warehouse_dir``.
+
+    ``batch_id`` names the arrival (default: the folder name); loading the same arrival
+    again changes nothing.  Returns the row count of each warehouse table.
+    """
+    new = sources.read_raw_inputs(spark, source_dir)
+    name = batch_id or source_dir.rstrip("/").rsplit("/", 1)[-1]
+    return incremental.refresh_warehouse(spark, warehouse_dir, new, name)
+
+
 def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_store.audit_of(star_for(spark, source_dir))
 
