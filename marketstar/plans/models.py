@@ -198,12 +198,14 @@ def account_signatures(buyer_rows: DataFrame, purchases: DataFrame) -> DataFrame
     )
 
 
-def customer_identity_resolution(buyer_rows: DataFrame, purchases: DataFrame, max_rounds: int = 20) -> DataFrame:
+def customer_identity_resolution(buyer_rows: DataFrame, purchases: DataFrame) -> DataFrame:
     """Link accounts that share zip, normalised city and purchase habits into one identity.
 
     Accounts with the same signature are linked; identities are the connected components
     of persons and signatures, found by min-label propagation (each round two
-    aggregations; rounds are written to the shared folder to keep the plan short).  No
+    aggregations; rounds are written to the shared folder to keep the plan short).  Labels
+    only ever decrease, so propagation runs until no label changes, however long a chain
+    of shared signatures is.  No
     pairs of accounts are ever generated, so a crowded zip costs one aggregation group,
     not a quadratic number of comparisons.
     """
@@ -216,7 +218,7 @@ def customer_identity_resolution(buyer_rows: DataFrame, purchases: DataFrame, ma
                             F.col("habit_weekday").cast("string"))
     edges = materialize(signed.select(PERSON, signature.alias("sig")).distinct(), "identity_edges")
     labels = edges.select(PERSON).distinct().withColumn("label", F.col(PERSON))
-    for _ in range(max_rounds):
+    while True:
         group = edges.join(labels, PERSON).groupBy("sig").agg(F.min("label").alias("g"))
         new = edges.join(group, "sig").groupBy(PERSON).agg(F.min("g").alias("label"))
         new = materialize(new, "identity_labels")
