@@ -32,8 +32,8 @@ from marketstar.functions.calendar import (
 )
 from marketstar.functions.measures import line_amount
 from marketstar.operators.joins import broadcast_if_small
-from marketstar.session import materialize
-from marketstar.sources.raw import RawInputs, read_raw_inputs
+from marketstar.session import materialize, size_shuffles
+from marketstar.sources.raw import RAW_TABLES, RawInputs, read_raw_inputs, table_path
 
 FACT_COLUMNS = ["sale_id", "customer_key", "product_key", "geography_key", "time_key", "price",
                 "freight_value", "total_amount", "order_status", "customer_unique_id"]
@@ -180,6 +180,7 @@ def star_for(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Star
     """The star for ``source_dir``, built once per session and shared by every report."""
     key = _key(spark, source_dir, fmt)
     if key not in _STARS:
+        size_shuffles(spark, [table_path(source_dir, t, fmt) for t in RAW_TABLES])
         _STARS[key] = build_star(raw_for(spark, source_dir, fmt))
     return _STARS[key]
 

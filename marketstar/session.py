@@ -13,6 +13,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.ui.enabled": "false",
 }
 
@@ -32,6 +33,36 @@ def get_session(master: str | None = None, app_name: str = "marketstar",
     return builder.getOrCreate()
 
 
+# Target bytes of one shuffle partition, and the most partitions one shuffle gets.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files below ``path``, from the file system's own summary."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
+def size_shuffles(spark: SparkSession, paths: list[str], expansion: float = 3.0) -> int:
+    """Raise ``spark.sql.shuffle.partitions`` to fit the input ``paths``; never lower it.
+
+    Shuffled rows of compressed columnar input are taken to be ``expansion`` times the
+    file bytes.  AQE later coalesces partitions that turn out small, but it cannot split
+    a partition that is too large (except skewed join partitions), so the initial count
+    is sized for the worst case.  Returns the partition count in effect.
+    """
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = sum(input_bytes(spark, p) for p in paths)
+    wanted = int(total * expansion // SHUFFLE_PARTITION_BYTES) + 1
+    chosen = max(current, min(wanted, MAX_SHUFFLE_PARTITIONS))
+    if chosen != current:
+        spark.conf.set("spark.sql.shuffle.partitions", str(chosen))
+    return chosen
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
