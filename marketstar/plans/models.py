@@ -203,9 +203,9 @@ def customer_identity_resolution(buyer_rows: DataFrame, purchases: DataFrame) ->
 
     Accounts with the same signature are linked; identities are the connected components
     of persons and signatures, found by min-label propagation (each round two
-    aggregations; rounds are written to the shared folder to keep the plan short).  Labels
-    only ever decrease, so propagation runs until no label changes, however long a chain
-    of shared signatures is.  No
+    aggregations and one pointer-jumping join; rounds are written to the shared folder to
+    keep the plan short).  Labels only ever decrease, so propagation runs until no label
+    changes, however long a chain of shared signatures is.  No
     pairs of accounts are ever generated, so a crowded zip costs one aggregation group,
     not a quadratic number of comparisons.
     """
@@ -220,7 +220,12 @@ def customer_identity_resolution(buyer_rows: DataFrame, purchases: DataFrame) ->
     labels = edges.select(PERSON).distinct().withColumn("label", F.col(PERSON))
     while True:
         group = edges.join(labels, PERSON).groupBy("sig").agg(F.min("label").alias("g"))
-        new = edges.join(group, "sig").groupBy(PERSON).agg(F.min("g").alias("label"))
+        hop = edges.join(group, "sig").groupBy(PERSON).agg(F.min("g").alias("label"))
+        # Pointer jumping: a label is itself a person of the same identity, so taking
+        # that person's label too halves the length of label chains every round.
+        via = hop.select(F.col(PERSON).alias("_via"), F.col("label").alias("_via_label"))
+        new = (hop.join(via, hop["label"] == via["_via"], "left")
+               .select(PERSON, F.least("label", F.coalesce("_via_label", "label")).alias("label")))
         new = materialize(new, "identity_labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), PERSON).where(F.col("label") != F.col("old"))
         labels = new
