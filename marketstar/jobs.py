@@ -404,3 +404,10 @@ def customer_identity_resolution(spark, source_dir):
     from marketstar.plans import models
     return models.customer_identity_resolution(sources.load_customers(spark, source_dir),
                                                sources.load_orders(spark, source_dir))
+
+
+def identity_linking_quality(spark, source_dir):
+    """Pair precision and recall of account linking, judged on accounts with a known person."""
+    from marketstar.plans import models
+    return models.linking_quality(sources.load_customers(spark, source_dir),
+                                  sources.load_orders(spark, source_dir))

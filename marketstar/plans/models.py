@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.functions.text import normal_city
@@ -198,6 +198,49 @@ def account_signatures(buyer_rows: DataFrame, purchases: DataFrame) -> DataFrame
     )
 
 
+def _signed(sig: DataFrame) -> DataFrame:
+    """Accounts with a complete signature, and the signature as one text column ``sig``."""
+    signed = sig.where(F.col("zip_code").isNotNull() & F.col("city_norm").isNotNull()
+                       & F.col("habit_hour").isNotNull())
+    signature = F.concat_ws("|", "zip_code", "city_norm", F.col("habit_hour").cast("string"),
+                            F.col("habit_weekday").cast("string"))
+    return signed.withColumn("sig", signature)
+
+
+def _pairs(n: Column) -> Column:
+    return (n * (n - 1) / 2).cast("long")
+
+
+def linking_quality(buyer_rows: DataFrame, purchases: DataFrame) -> DataFrame:
+    """How well the account signature finds a person's own accounts, judged on the accounts
+    whose person id is known.
+
+    One row: ``same_person_pairs`` (account pairs of one person), ``linked_pairs`` (account
+    pairs sharing a signature), ``linked_same_person`` (pairs that are both), and pair
+    ``precision`` and ``recall``.  Pairs are counted from group sizes (n * (n - 1) / 2 per
+    group), so no pair is ever formed, however crowded a zip is.
+    """
+    sig = account_signatures(buyer_rows, purchases).where(F.col(PERSON).isNotNull())
+    accounts = sig.select("customer_id", PERSON).distinct()
+    truth = accounts.groupBy(PERSON).agg(F.count(F.lit(1)).alias("k")).agg(
+        F.sum(_pairs(F.col("k"))).alias("same_person_pairs"))
+    signed = _signed(sig).select("customer_id", PERSON, "sig").distinct()
+    per_person = signed.groupBy("sig", PERSON).agg(F.count(F.lit(1)).alias("np"))
+    groups = per_person.groupBy("sig").agg(F.sum("np").alias("n"), F.sum(_pairs(F.col("np"))).alias("same"))
+    linked = groups.agg(F.sum(_pairs(F.col("n"))).alias("linked_pairs"),
+                        F.sum("same").alias("linked_same_person"))
+    # Two one-row tables side by side: stack them and take each column's only value.
+    both = truth.unionByName(linked, allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in ("same_person_pairs", "linked_pairs", "linked_same_person")])
+    return both.select(
+        F.coalesce("same_person_pairs", F.lit(0)).cast("long").alias("same_person_pairs"),
+        F.coalesce("linked_pairs", F.lit(0)).cast("long").alias("linked_pairs"),
+        F.coalesce("linked_same_person", F.lit(0)).cast("long").alias("linked_same_person"),
+        (F.col("linked_same_person") / F.col("linked_pairs")).cast("double").alias("precision"),
+        (F.col("linked_same_person") / F.col("same_person_pairs")).cast("double").alias("recall"),
+    )
+
+
 def customer_identity_resolution(buyer_rows: DataFrame, purchases: DataFrame) -> DataFrame:
     """Link accounts that share zip, normalised city and purchase habits into one identity.
 
@@ -212,11 +255,7 @@ def customer_identity_resolution(buyer_rows: DataFrame, purchases: DataFrame) ->
     from marketstar.session import materialize
 
     sig = account_signatures(buyer_rows, purchases)
-    signed = sig.where(F.col("zip_code").isNotNull() & F.col("city_norm").isNotNull()
-                       & F.col("habit_hour").isNotNull())
-    signature = F.concat_ws("|", "zip_code", "city_norm", F.col("habit_hour").cast("string"),
-                            F.col("habit_weekday").cast("string"))
-    edges = materialize(signed.select(PERSON, signature.alias("sig")).distinct(), "identity_edges")
+    edges = materialize(_signed(sig).select(PERSON, "sig").distinct(), "identity_edges")
     labels = edges.select(PERSON).distinct().withColumn("label", F.col(PERSON))
     while True:
         group = edges.join(labels, PERSON).groupBy("sig").agg(F.min("label").alias("g"))

@@ -55,30 +55,33 @@ def _brute_identity(buyers, orders):
     return {(c, p): min(groups[find(("p", p))]) for c, p, _, _ in accounts}
 
 
+# Made-up accounts: person ids, zips and cities are invented for the test.
+IDENTITY_BUYERS = [
+    ("c1", "pa", "01000", "São Paulo", "SP"),
+    ("c2", "pb", "01000", "sao  paulo ", "SP"),     # same place, other spelling
+    ("c3", "pc", "01000", "SAO PAULO", "SP"),       # same place, other habit
+    ("c4", "pc", "02000", "Rio", "RJ"),
+    ("c5", "pd", "02000", "rio", "RJ"),             # links to pc through c4
+    ("c6", "pe", None, "Rio", "RJ"),                # no zip: never linked
+    ("c7", "pf", "03000", "Recife", "PE"),          # no purchases: never linked
+    ("c1", "pa", "01000", "São Paulo", "SP"),       # repeated row
+]
+_MONDAY = datetime(2018, 3, 5, 14, 0)
+IDENTITY_ORDERS = [
+    ("o1", "c1", "delivered", _MONDAY, None, None, None, None),
+    ("o2", "c1", "delivered", _MONDAY + timedelta(days=7), None, None, None, None),
+    ("o3", "c2", "delivered", _MONDAY + timedelta(days=14), None, None, None, None),
+    ("o4", "c3", "delivered", _MONDAY + timedelta(hours=3), None, None, None, None),
+    ("o5", "c4", "delivered", _MONDAY + timedelta(days=1), None, None, None, None),
+    ("o6", "c5", "delivered", _MONDAY + timedelta(days=8), None, None, None, None),
+    ("o7", "c5", "delivered", _MONDAY + timedelta(days=9, hours=1), None, None, None, None),
+    ("o8", "c5", "delivered", _MONDAY + timedelta(days=1, hours=1), None, None, None, None),
+    ("o9", "c6", "delivered", _MONDAY, None, None, None, None),
+]
+
+
 def test_identity_resolution_matches_union_find(spark):
-    # Made-up accounts: person ids, zips and cities are invented for the test.
-    buyers = [
-        ("c1", "pa", "01000", "São Paulo", "SP"),
-        ("c2", "pb", "01000", "sao  paulo ", "SP"),     # same place, other spelling
-        ("c3", "pc", "01000", "SAO PAULO", "SP"),       # same place, other habit
-        ("c4", "pc", "02000", "Rio", "RJ"),
-        ("c5", "pd", "02000", "rio", "RJ"),             # links to pc through c4
-        ("c6", "pe", None, "Rio", "RJ"),                # no zip: never linked
-        ("c7", "pf", "03000", "Recife", "PE"),          # no purchases: never linked
-        ("c1", "pa", "01000", "São Paulo", "SP"),       # repeated row
-    ]
-    t = datetime(2018, 3, 5, 14, 0)  # a Monday
-    orders = [
-        ("o1", "c1", "delivered", t, None, None, None, None),
-        ("o2", "c1", "delivered", t + timedelta(days=7), None, None, None, None),
-        ("o3", "c2", "delivered", t + timedelta(days=14), None, None, None, None),
-        ("o4", "c3", "delivered", t + timedelta(hours=3), None, None, None, None),
-        ("o5", "c4", "delivered", t + timedelta(days=1), None, None, None, None),
-        ("o6", "c5", "delivered", t + timedelta(days=8), None, None, None, None),
-        ("o7", "c5", "delivered", t + timedelta(days=9, hours=1), None, None, None, None),
-        ("o8", "c5", "delivered", t + timedelta(days=1, hours=1), None, None, None, None),
-        ("o9", "c6", "delivered", t, None, None, None, None),
-    ]
+    buyers, orders = IDENTITY_BUYERS, IDENTITY_ORDERS
     got = models.customer_identity_resolution(
         spark.createDataFrame(buyers, BUYER_ROWS), spark.createDataFrame(orders, PURCHASES))
     result = {(r.customer_id, r.customer_unique_id): r.resolved_person_id for r in got.collect()}
@@ -87,6 +90,29 @@ def test_identity_resolution_matches_union_find(spark):
     assert result[("c5", "pd")] == "pc"
 
 
+def _signature(customer, zip_code, city, orders):
+    habits = Counter((ts.hour, ts.isoweekday() % 7 + 1) for _, c, _, ts, *_ in orders if c == customer and ts)
+    if not habits or zip_code is None or city is None:
+        return None
+    top = max(habits.items(), key=lambda kv: (kv[1], -kv[0][0], -kv[0][1]))[0]
+    return (zip_code, _norm_city(city), top)
+
+
+def test_linking_quality_matches_pair_count(spark):
+    buyers, orders = IDENTITY_BUYERS, IDENTITY_ORDERS
+    accounts = sorted(set((c, p, z, city) for c, p, z, city, _ in buyers))
+    pairs = [(a, b) for i, a in enumerate(accounts) for b in accounts[i + 1:]]
+    same_person = sum(a[1] == b[1] for a, b in pairs)
+    sigs = {a: _signature(a[0], a[2], a[3], orders) for a in accounts}
+    linked = [(a, b) for a, b in pairs if sigs[a] is not None and sigs[a] == sigs[b]]
+    got = models.linking_quality(spark.createDataFrame(buyers, BUYER_ROWS),
+                                 spark.createDataFrame(orders, PURCHASES)).collect()[0]
+    assert got.same_person_pairs == same_person
+    assert got.linked_pairs == len(linked)
+    assert got.linked_same_person == sum(a[1] == b[1] for a, b in linked)
+    assert got.precision == (got.linked_same_person / got.linked_pairs if linked else None)
+
+
 def test_identity_chain_longer_than_a_few_rounds(spark):
     # A chain p0 - p1 - ... - p29 where neighbours share one signature each.
     buyers, orders = [], []
