@@ -13,8 +13,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Hint a broadcast only after counting the rows of ``df``; otherwise leave the choice
     (sort-merge join with adaptive skew splitting) to Spark.
 
-    ``df`` is cached while it is counted, so the join reuses the rows instead of
-    recomputing them; losing a cached block only means recomputing it.
+    ``df`` is cached while it is counted, so a small side is not computed twice; losing a
+    cached block only means recomputing it.  A side too large to broadcast is released
+    from the cache at once, so large tables never stay pinned in executor memory.
     """
     cached = df.cache()
-    return F.broadcast(cached) if cached.count() <= max_rows else cached
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
