@@ -54,11 +54,12 @@ from marketstar.sources.schemas import SCHEMAS
 
 TABLES = ("dim_customers", "dim_products", "dim_geography", "dim_time", "fact_sales")
 BATCH = "load_batch"
-_LOG_SCHEMA = "batch_id string, seq long, state string"
-# Surrogate keys are ``seq << 48`` plus a per-load id; the per-load id uses 48 bits when
-# its input has fewer than 2**15 partitions.
-_KEY_SHIFT = 48
-_MAX_KEY_PARTITIONS = 1 << 15
+_LOG_SCHEMA = ("batch_id string, seq long, state string, "
+               "next_customer_key long, next_product_key long, next_sale_id long")
+# Surrogate keys of a load are the previous load's next free key plus a per-load id;
+# each committed log row records the next free key of every keyed table.  A load advances
+# the keys by less than its partition count times 2**33, so a long lasts thousands of loads.
+_KEYS = {"dim_customers": "customer_key", "dim_products": "product_key", "fact_sales": "sale_id"}
 
 
 def _path(warehouse_dir: str, *parts: str) -> str:
@@ -82,10 +83,17 @@ def _of_batches(df: DataFrame, batches) -> DataFrame:
     return df.where(F.col(BATCH).isin(list(batches))) if batches else df.limit(0)
 
 
-def _keyed(df: DataFrame, name: str, seq: int) -> DataFrame:
-    if df.rdd.getNumPartitions() >= _MAX_KEY_PARTITIONS:
-        df = df.coalesce(_MAX_KEY_PARTITIONS - 1)
-    return df.select((F.lit(seq << _KEY_SHIFT) + F.monotonically_increasing_id()).alias(name), "*")
+def _keyed(df: DataFrame, name: str, base: int) -> DataFrame:
+    """Number rows with distinct keys from ``base`` up, without a shuffle or a sort."""
+    return df.select((F.lit(base) + F.monotonically_increasing_id()).alias(name), "*")
+
+
+def _next_key(spark: SparkSession, warehouse_dir: str, table: str, batch_id: str, base: int) -> int:
+    """The first key above every key this load wrote to ``table`` (one column of one load)."""
+    written = _read(spark, _path(warehouse_dir, table),
+                    _schema(_DIM_SCHEMAS[table] if table != "fact_sales" else _FACT_SCHEMA))
+    top = written.where(F.col(BATCH) == batch_id).agg(F.max(_KEYS[table])).first()[0]
+    return base if top is None else max(base, top + 1)
 
 
 def _write_part(df: DataFrame, warehouse_dir: str, table: str, batch_id: str) -> None:
@@ -103,8 +111,10 @@ def batch_log(spark: SparkSession, warehouse_dir: str) -> list:
         return []
 
 
-def _log(spark: SparkSession, warehouse_dir: str, batch_id: str, seq: int, state: str) -> None:
-    row = spark.createDataFrame([(batch_id, seq, state)], _LOG_SCHEMA)
+def _log(spark: SparkSession, warehouse_dir: str, batch_id: str, seq: int, state: str,
+         next_keys: dict | None = None) -> None:
+    keys = next_keys or {}
+    row = spark.createDataFrame([(batch_id, seq, state, *[keys.get(t) for t in _KEYS])], _LOG_SCHEMA)
     row.coalesce(1).write.mode("append").json(_path(warehouse_dir, "_batches"))
 
 
@@ -202,6 +212,9 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
     if batch_id not in started:
         _log(spark, warehouse_dir, batch_id, seq, "started")
     now = {**done, batch_id: seq}
+    last = max((r for r in log if r.state == "committed"), key=lambda r: r.seq, default=None)
+    bases = {t: (getattr(last, f"next_{k}") or 0) if last else 0 for t, k in _KEYS.items()}
+    next_keys = {}
 
     # 1. Stage the raw rows of this load.
     for table, df in new.tables().items():
@@ -214,8 +227,8 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
 
     # 2. Dimensions.
     _write_part(_keyed(staged("buyer_rows", mine).select(
-        "customer_id", "customer_unique_id", "zip_code", "city", "state"), "customer_key", seq),
-        warehouse_dir, "dim_customers", batch_id)
+        "customer_id", "customer_unique_id", "zip_code", "city", "state"), "customer_key",
+        bases["dim_customers"]), warehouse_dir, "dim_customers", batch_id)
 
     translations = staged("category_names", now).select("category_portuguese", "category_english")
     new_translations = staged("category_names", mine).select("category_portuguese", "category_english")
@@ -225,7 +238,8 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
         .unionByName(staged("product_rows", done).select("product_id", "category_portuguese")
                      .join(new_translations, "category_portuguese"))
         .select("product_id", "category_english"))
-    _write_part(_keyed(added_products, "product_key", seq), warehouse_dir, "dim_products", batch_id)
+    _write_part(_keyed(added_products, "product_key", bases["dim_products"]),
+                warehouse_dir, "dim_products", batch_id)
 
     previous_geo = read_dimension(spark, warehouse_dir, "dim_geography", done)
     arrived_geo = (staged("geo_points", mine).where(F.col("zip_code").isNotNull())
@@ -259,7 +273,7 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
     orders = order_side(all_orders.join(touched, "order_id", "left_semi"), customers, geography)
     lines = sales_lines(all_lines.join(touched, "order_id", "left_semi"), orders, products)
     fact = _keyed(lines.select(*[c for c in FACT_COLUMNS if c != "sale_id"], "order_id", "year"),
-                  "sale_id", seq)
+                  "sale_id", bases["fact_sales"])
     fact = fact.select(*FACT_COLUMNS, "order_id", F.col("year").alias("sale_year"),
                        F.lit(batch_id).alias(BATCH))
     (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -267,5 +281,7 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
     _write_part(touched.select("order_id", F.lit(seq).alias("seq")), warehouse_dir, "superseded", batch_id)
 
     # 5. Commit.
-    _log(spark, warehouse_dir, batch_id, seq, "committed")
+    for table in _KEYS:
+        next_keys[table] = _next_key(spark, warehouse_dir, table, batch_id, bases[table])
+    _log(spark, warehouse_dir, batch_id, seq, "committed", next_keys)
     return stored_row_counts(spark, warehouse_dir)

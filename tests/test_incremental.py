@@ -103,10 +103,10 @@ def test_stop_before_commit_then_restart(spark, warehouse, monkeypatch):
     incremental.refresh_warehouse(spark, warehouse, _raw(spark, LOAD_1), "load-1")
     real_log = incremental._log
 
-    def stop_at_commit(spark_, wh, batch_id, seq, state):
+    def stop_at_commit(spark_, wh, batch_id, seq, state, next_keys=None):
         if state == "committed":
             raise RuntimeError("stopped")
-        real_log(spark_, wh, batch_id, seq, state)
+        real_log(spark_, wh, batch_id, seq, state, next_keys)
 
     monkeypatch.setattr(incremental, "_log", stop_at_commit)
     with pytest.raises(RuntimeError):
