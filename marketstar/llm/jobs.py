@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import decontaminate, mixing, ngram_join, quality_rules, secret_scan
+from marketstar.llm import decontaminate, html_extract, language_id, language_model, mixing, ngram_join, quality_rules, secret_scan
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,24 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes of every document, by source weight."""
     return mixing.mix(_table(spark, source_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def language_of_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones; the rest is held out."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language_id.identify(docs, *language_id.learn(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return html_extract.extract(_table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probabilities of every document under a model trained on four fifths of them; the rest is held out."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = language_model.score(docs, docs.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
