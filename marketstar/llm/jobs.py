@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import decontaminate, html_extract, language_id, language_model, mixing, ngram_join, quality_rules, secret_scan
+from marketstar.llm import decontaminate, html_extract, language_id, language_model, mixing, ngram_join, quality_rules, secret_scan, suffix_dedup, window_dedup
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,13 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scored = language_model.score(docs, docs.filter(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_word_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word passages that earlier documents have."""
+    return window_dedup.drop_repeats(_table(spark, source_dir, "documents")).drop("kept_text")
+
+
+def repeated_byte_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages that earlier documents have."""
+    return suffix_dedup.drop_repeats(_table(spark, source_dir, "documents")).drop("kept")
