@@ -127,10 +127,12 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
                     linked[i] = both > 0 and 100 * both >= percent * (len(a) + len(b) - both)
             yield batch.loc[linked, ["center", "doc_id"]]
 
-    with_text = pairs.join(docs, "doc_id")
-    centers = docs.select(F.col("doc_id").alias("center"), F.col("text").alias("center_text"))
-    return with_text.join(centers, "center").select("center", "doc_id", "center_text", "text").mapInPandas(
-        run, "center bigint, doc_id bigint")
+    # The same columns on both joins let Spark shuffle the texts once.
+    other = pairs.hint("merge").join(docs, "doc_id").select(
+        "center", F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
+    both = other.hint("merge").join(docs, F.col("center") == F.col("doc_id"))
+    return both.select("center", F.col("other").alias("doc_id"), F.col("text").alias("center_text"),
+                       F.col("other_text").alias("text")).mapInPandas(run, "center bigint, doc_id bigint")
 
 
 def _shingles(text: bytes, size: int) -> np.ndarray:
