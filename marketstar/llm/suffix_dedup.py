@@ -1,8 +1,9 @@
 """Remove passages of 50 bytes or more that an earlier document already has, with suffix arrays.
 
 Every 50-byte window is filed under the smallest hash of the short strings inside it, so equal windows
-meet wherever they occur.  Neighbouring windows with the same file key travel as one piece of text.  The
-pieces of a bucket form shards; each shard's suffixes are sorted by doubling (Larsson and Sadakane), their common
+meet wherever they occur.  Neighbouring windows with the same file key travel as one piece of text.  A first
+round finds the keys that more than one document has; only their pieces are sent in the second.  Equal pieces
+are settled at once, and the others of a key form shards; each shard's suffixes are sorted by doubling (Larsson and Sadakane), their common
 prefixes found with Kasai's rule, and windows that share 50 bytes compared by document.  Where one
 key has more text than a shard holds, its shards are merged by binary search among their windows.
 """
@@ -17,7 +18,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 
-from marketstar.llm.exchange import bucket_bounds, consult, pack, unpack
+from marketstar.llm.exchange import OWN, bucket_bounds, consult, pack, unpack
 from marketstar.llm.tokens import BASE, BASE_INVERSE, BYTE_CODES, chunks, covered, encode, mix, powers
 
 WINDOW = 50
@@ -25,6 +26,7 @@ GRAM = 16
 MOST_WINDOWS = 64
 SHARD_BITS = 20
 LANE = 64
+ALL = np.uint64(2**64 - 1)
 
 _NO_NUL = bytes([255, *range(1, 256)])
 
@@ -85,6 +87,10 @@ class _Shard:
         self.place = np.empty(len(order), np.int64)
         self.place[order] = np.cumsum(new) - 1
 
+    def send(self, wanted: np.ndarray) -> None:
+        """Keep only the ``wanted`` of the distinct pieces."""
+        self.pick, self.keys = self.pick[wanted], self.keys[wanted]
+
 
 def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All places of the ranges that begin at ``starts``."""
@@ -201,8 +207,26 @@ def merge(shards: list[_Sorted]) -> None:
             a.least[same] = np.minimum(a.least[same], owners[at[same]])
 
 
+def _shared(payloads: list[bytes]) -> list[bytes]:
+    """For each key whether another shard has it too."""
+    keys = [unpack(data) for data in payloads]
+    sizes = np.cumsum([len(k) for k in keys])[:-1]
+    _, place, uses = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    return [np.packbits(x).tobytes() for x in np.split(uses[place] > 1, sizes)]
+
+
+def _hashes(text: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash of each of the pieces that make up a text."""
+    ends = np.cumsum(counts + WINDOW - 1)
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[text] * powers(BASE, len(text)), out=sums[1:])
+    starts = ends - counts - WINDOW + 1
+    return mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(text))[starts] + counts.astype(np.uint64))
+
+
 def _answer(payloads: list[bytes]) -> list[bytes]:
-    keys, counts, owners, texts = [], [], [], []
+    """For each piece a bit per window that a smaller document has too."""
+    keys, counts, owners, texts, contents = [], [], [], [], []
     for data in payloads:
         n, m = (int.from_bytes(data[k:k + 8], "little") for k in (0, 8))
         at = 16 + 8 * n
@@ -212,39 +236,49 @@ def _answer(payloads: list[bytes]) -> list[bytes]:
         at += 8 * m + 4 * n
         counts.append(np.frombuffer(data[at:at + n], np.uint8).astype(np.int64))
         texts.append(zstandard.decompress(data[at + n:]))
+        contents.append(_hashes(np.frombuffer(texts[-1], np.uint8), counts[-1]))
     sizes = np.cumsum([len(k) for k in keys])[:-1]
-    keys, counts, owners, text = *map(np.concatenate, (keys, counts, owners)), np.frombuffer(b"".join(texts), np.uint8)
+    text = np.frombuffer(b"".join(texts), np.uint8)
+    keys, counts, owners, contents = map(np.concatenate, (keys, counts, owners, contents))
+    begins = np.cumsum(counts + WINDOW - 1) - counts - WINDOW + 1
+    # Of equal pieces only the one of the smallest document needs a closer look.
+    order = np.lexsort((contents, keys))
+    keys, contents, sorted_owners = keys[order], contents[order], owners[order]
+    new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (contents[1:] != contents[:-1])))
+    firsts = np.flatnonzero(new)
+    least = np.minimum.reduceat(sorted_owners, firsts)
+    piece = np.cumsum(new) - 1
+    keys, counts, begins = keys[firsts], counts[order][firsts], begins[order][firsts]
     lengths = counts + WINDOW - 1
-    begins = np.cumsum(lengths) - lengths
-    order = np.argsort(keys, kind="stable")
-    edges = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1], [True])))
-    # A key that only one document has holds no repeats between documents.
-    mixed = np.minimum.reduceat(owners[order], edges[:-1]) < np.maximum.reduceat(owners[order], edges[:-1])
-    out = np.zeros(len(keys), np.uint64)
+    edges = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
+    mixed = np.minimum.reduceat(least, edges[:-1]) < np.maximum.reduceat(least, edges[:-1])
+    found = np.zeros(len(keys), np.uint64)
     room = 1 << SHARD_BITS
 
     def settle(batch: list[np.ndarray]) -> None:
-        shards = [_Sorted(text[_spread(begins[p], lengths[p])], counts[p], owners[p]) for p in batch]
+        shards = [_Sorted(text[_spread(begins[p], lengths[p])], counts[p], least[p]) for p in batch]
         if len(shards) > 1:
             merge(shards)
         for p, shard in zip(batch, shards):
-            out[p] = shard.masks()
+            found[p] = shard.masks()
 
     waiting, used = [], 0
-    total = np.concatenate(([0], np.cumsum(lengths[order])))
+    total = np.concatenate(([0], np.cumsum(lengths)))
     for a, b in zip(edges[:-1][mixed].tolist(), edges[1:][mixed].tolist()):
         size = total[b] - total[a]
         if size > room:
             cuts = np.searchsorted(total[a:b + 1] - total[a], np.arange(room - 128, size, room - 128)) - 1
-            settle([p for p in np.split(order[a:b], cuts) if len(p)])
+            settle([p for p in np.split(np.arange(a, b), cuts) if len(p)])
             continue
         if used + size > room:
             settle([np.concatenate(waiting)])
             waiting, used = [], 0
-        waiting.append(order[a:b])
+        waiting.append(np.arange(a, b))
         used += size
     if waiting:
         settle([np.concatenate(waiting)])
+    out = np.empty(len(order), np.uint64)
+    out[order] = np.where(sorted_owners > least[piece], ALL, found[piece])
     return [x.tobytes() for x in np.split(out, sizes)]
 
 
@@ -255,8 +289,22 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     kept (remaining bytes) and kept_sha256, one row per input row.  Null and empty texts have no bytes; rows
     that share a doc_id don't remove each other's text; rows without one come last.
     """
-    def ask(ids: np.ndarray, texts: list, n_buckets: int) -> Iterator[tuple[int, bytes]]:
+    def ask_keys(ids: np.ndarray, texts: list, _: dict, n_buckets: int) -> Iterator[tuple[int, bytes]]:
+        keys = np.unique(_Shard(ids, texts).keys)
+        bounds = bucket_bounds(keys, n_buckets)
+        for k in np.flatnonzero(np.diff(bounds)):
+            yield int(k), pack(keys[bounds[k]:bounds[k + 1]] >> np.uint64(20))
+
+    def ask_pieces(ids: np.ndarray, texts: list, replies: dict[int, bytes], n_buckets: int) -> Iterator[tuple[int, bytes]]:
         shard = _Shard(ids, texts)
+        keys, first, place = np.unique(shard.keys, return_index=True, return_inverse=True)
+        bounds = bucket_bounds(keys, n_buckets)
+        shared = np.diff(np.append(first, len(shard.keys))) > 1
+        for k, reply in replies.items():
+            shared[bounds[k]:bounds[k + 1]] |= np.unpackbits(np.frombuffer(reply, np.uint8), count=bounds[k + 1] - bounds[k]).astype(bool)
+        sent = shared[place]
+        yield OWN, np.packbits(sent).tobytes()
+        shard.send(sent)
         bounds = bucket_bounds(shard.keys, n_buckets)
         clean = np.frombuffer(shard.raw.tobytes().translate(_NO_NUL), np.uint8)
         squeeze = zstandard.ZstdCompressor(level=1)
@@ -270,12 +318,13 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
     def finish(ids: np.ndarray, texts: list, replies: dict[int, bytes], n_buckets: int) -> pd.DataFrame:
         shard = _Shard(ids, texts)
-        bounds = bucket_bounds(shard.keys, n_buckets)
+        sent = np.flatnonzero(np.unpackbits(np.frombuffer(replies.pop(OWN), np.uint8), count=len(shard.keys)))
+        bounds = bucket_bounds(shard.keys[sent], n_buckets)
         masks = np.zeros(len(shard.keys), np.uint64)
         for k, reply in replies.items():
-            masks[bounds[k]:bounds[k + 1]] = np.frombuffer(reply, np.uint64)
+            masks[sent[bounds[k]:bounds[k + 1]]] = np.frombuffer(reply, np.uint64)
         mask = masks[shard.place]
-        mask[shard.owner > shard.owner[shard.pick][shard.place]] = np.uint64(2**64 - 1)
+        mask[shard.owner > shard.owner[shard.pick][shard.place]] = ALL
         some = np.flatnonzero(mask)
         count = shard.count[some]
         windows = _spread(shard.start[some], count)
@@ -290,5 +339,5 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
                          hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"]).assign(doc_id=ids)
 
-    return consult(docs, ask, _answer, finish,
+    return consult(docs, [(ask_keys, _shared), (ask_pieces, _answer)], finish,
                    "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string")

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 BLANKS = b" \t\n\x0b\x0c\r"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _RNG = np.random.Generator(np.random.PCG64(20240229))
 BYTE_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)

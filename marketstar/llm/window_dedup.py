@@ -75,7 +75,7 @@ def drop_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     blanks) and kept_sha256, one row per input row.  Null and empty texts have no words; rows that share a
     doc_id don't remove each other's words; rows without one come last.
     """
-    def ask(ids: np.ndarray, texts: list, n_buckets: int) -> Iterator[tuple[int, bytes]]:
+    def ask(ids: np.ndarray, texts: list, _: dict, n_buckets: int) -> Iterator[tuple[int, bytes]]:
         shard = _Shard(ids, texts, size)
         bounds = bucket_bounds(shard.names, n_buckets)
         for k in np.flatnonzero(np.diff(bounds)):
@@ -101,4 +101,4 @@ def drop_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             rows.append((b - a, b - a - len(stay), kept.decode("utf-8", "surrogatepass"), hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text", "kept_sha256"]).assign(doc_id=ids)
 
-    return consult(docs, ask, _answer, finish, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string, kept_sha256 string")
+    return consult(docs, [(ask, _answer)], finish, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string, kept_sha256 string")
