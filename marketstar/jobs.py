@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketstar.operators.numbering import with_positions
 from marketstar.plans import approx, basket, customers, growth, quality, rfm, sales, views
-from marketstar.plans.warehouse import raw_for, star_for
+from marketstar.plans.warehouse import dimension_for, raw_for, star_for
 from marketstar.session import new_work_dir
 from marketstar.sinks import incremental, reports, warehouse_store
 from marketstar.streaming import jobs as stream_jobs
@@ -44,15 +44,15 @@ def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_for(spark, source_dir).dim_customers
+    return dimension_for(spark, source_dir, "dim_customers")
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_for(spark, source_dir).dim_products
+    return dimension_for(spark, source_dir, "dim_products")
 
 
 def dim_geography(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_for(spark, source_dir).dim_geography
+    return dimension_for(spark, source_dir, "dim_geography")
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -344,18 +344,31 @@ def approx_line_value_quantiles(spark, source_dir):
     return approx.approx_line_value_quantiles(_lines(spark, source_dir))
 
 
+def monthly_category_share(spark, source_dir):
+    return sales.monthly_category_share(_lines(spark, source_dir))
+
+
+def rfm_segment_by_state(spark, source_dir):
+    found = _lines(spark, source_dir)
+    return rfm.segments_by_state(rfm.rfm_table(found), found, raw_for(spark, source_dir).purchases)
+
+
+def rfm_segment_migration(spark, source_dir):
+    return rfm.segment_migration(_lines(spark, source_dir))
+
+
 # Streaming --------------------------------------------------------------------------------
 
 def _streams(spark, source_dir):
-    orders = stream_jobs.stream_table(spark, source_dir, "purchases", glob="purchases.parquet")
-    lines = stream_jobs.stream_table(spark, source_dir, "purchase_lines", glob="purchase_lines.parquet")
+    orders = stream_jobs.stream_table(spark, sources.table_path(source_dir, "purchases"), "purchases")
+    lines = stream_jobs.stream_table(spark, sources.table_path(source_dir, "purchase_lines"), "purchase_lines")
     return orders, lines
 
 
 def streaming_order_dedup(spark, source_dir, work_dir: str | None = None):
     """Stream the purchases file(s) of ``source_dir`` into a de-duplicated order table."""
     work = work_dir or new_work_dir(spark, "order_dedup")
-    orders = stream_jobs.stream_table(spark, source_dir, "purchases", glob="purchases.parquet")
+    orders = stream_jobs.stream_table(spark, sources.table_path(source_dir, "purchases"), "purchases")
     return stream_jobs.run_order_dedup(orders, f"{work}/orders", f"{work}/_checkpoint")
 
 
@@ -400,14 +413,15 @@ def monthly_gmv_forecast(spark, source_dir):
     return models.monthly_gmv_forecast(_lines(spark, source_dir))
 
 
+def _contacts(spark, source_dir):
+    return spark.read.parquet(sources.table_path(source_dir, "account_contacts"))
+
+
 def customer_identity_resolution(spark, source_dir):
     from marketstar.plans import models
-    return models.customer_identity_resolution(sources.load_customers(spark, source_dir),
-                                               sources.load_orders(spark, source_dir))
+    return models.customer_identity_resolution(sources.load_customers(spark, source_dir), _contacts(spark, source_dir))
 
 
 def identity_linking_quality(spark, source_dir):
-    """Pair precision and recall of account linking, judged on accounts with a known person."""
     from marketstar.plans import models
-    return models.linking_quality(sources.load_customers(spark, source_dir),
-                                  sources.load_orders(spark, source_dir))
+    return models.linking_quality(sources.load_customers(spark, source_dir), _contacts(spark, source_dir))

@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.operators.joins import broadcast_if_small
 
 MIN_ORDERS = 10
 
@@ -61,7 +60,6 @@ def category_pairs(lines_df: DataFrame, min_orders: int = MIN_ORDERS) -> DataFra
     all_orders = baskets.agg(F.sum("orders")).first()[0] or 0
     single = (baskets.select(F.explode("basket").alias("category"), "orders")
               .groupBy("category").agg(F.sum("orders").alias("holding")))
-    single = broadcast_if_small(single)
     together = (baskets.select(F.explode(_pairs_of(F.col("basket"))).alias("p"), "orders")
                 .groupBy(F.col("p.a").alias("category_a"), F.col("p.b").alias("category_b"))
                 .agg(F.sum("orders").alias("orders"))

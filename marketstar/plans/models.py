@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketstar.functions.text import normal_city
+from marketstar.operators.components import connected_components
 from marketstar.plans.rfm import AS_OF, rfm_metrics
 
 PERSON = "customer_unique_id"
@@ -180,97 +180,41 @@ def monthly_gmv_forecast(lines_df: DataFrame, horizon: int = 6) -> DataFrame:
 
 # Account linking --------------------------------------------------------------------------
 
-def account_signatures(buyer_rows: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Per account: its person, zip, normalised city and habitual purchase hour and weekday."""
-    accounts = buyer_rows.select("customer_id", PERSON, "zip_code", "city").distinct()
-    habits = (purchases.where(F.col("purchase_timestamp").isNotNull())
-              .groupBy("customer_id", F.hour("purchase_timestamp").alias("hour"),
-                       F.dayofweek("purchase_timestamp").alias("weekday"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("customer_id")
-              .agg(F.max(F.struct("n", F.negative("hour").alias("neg_hour"), F.negative("weekday").alias("neg_day")))
-                   .alias("mode")))
-    return accounts.join(habits, "customer_id", "left").select(
-        "customer_id", PERSON, "zip_code",
-        normal_city(F.col("city")).alias("city_norm"),
-        (-F.col("mode.neg_hour")).alias("habit_hour"),
-        (-F.col("mode.neg_day")).alias("habit_weekday"),
-    )
-
-
-def _signed(sig: DataFrame) -> DataFrame:
-    """Accounts with a complete signature, and the signature as one text column ``sig``."""
-    signed = sig.where(F.col("zip_code").isNotNull() & F.col("city_norm").isNotNull()
-                       & F.col("habit_hour").isNotNull())
-    signature = F.concat_ws("|", "zip_code", "city_norm", F.col("habit_hour").cast("string"),
-                            F.col("habit_weekday").cast("string"))
-    return signed.withColumn("sig", signature)
-
-
-def _pairs(n: Column) -> Column:
-    return (n * (n - 1) / 2).cast("long")
-
+def linked_accounts(buyer_rows: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Accounts with an equal e-mail hash, or an equal phone hash in one zip, as one identity.
 
-def linking_quality(buyer_rows: DataFrame, purchases: DataFrame) -> DataFrame:
-    """How well the account signature finds a person's own accounts, judged on the accounts
-    whose person id is known.
-
-    One row: ``same_person_pairs`` (account pairs of one person), ``linked_pairs`` (account
-    pairs sharing a signature), ``linked_same_person`` (pairs that are both), and pair
-    ``precision`` and ``recall``.  Pairs are counted from group sizes (n * (n - 1) / 2 per
-    group), so no pair is ever formed, however crowded a zip is.
+    Returns customer_id, customer_unique_id, zip_code and identity, the smallest account id of the
+    group.  A phone alone links nobody: shops enter placeholder numbers for buyers all over the country.
+    Every account is tied to the first one with the same contact, so a much-used contact makes no pairs.
     """
-    sig = account_signatures(buyer_rows, purchases).where(F.col(PERSON).isNotNull())
-    accounts = sig.select("customer_id", PERSON).distinct()
-    truth = accounts.groupBy(PERSON).agg(F.count(F.lit(1)).alias("k")).agg(
-        F.sum(_pairs(F.col("k"))).alias("same_person_pairs"))
-    signed = _signed(sig).select("customer_id", PERSON, "sig").distinct()
-    per_person = signed.groupBy("sig", PERSON).agg(F.count(F.lit(1)).alias("np"))
-    groups = per_person.groupBy("sig").agg(F.sum("np").alias("n"), F.sum(_pairs(F.col("np"))).alias("same"))
-    linked = groups.agg(F.sum(_pairs(F.col("n"))).alias("linked_pairs"),
-                        F.sum("same").alias("linked_same_person"))
-    # Two one-row tables side by side: stack them and take each column's only value.
-    both = truth.unionByName(linked, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ("same_person_pairs", "linked_pairs", "linked_same_person")])
-    return both.select(
-        F.coalesce("same_person_pairs", F.lit(0)).cast("long").alias("same_person_pairs"),
-        F.coalesce("linked_pairs", F.lit(0)).cast("long").alias("linked_pairs"),
-        F.coalesce("linked_same_person", F.lit(0)).cast("long").alias("linked_same_person"),
-        (F.col("linked_same_person") / F.col("linked_pairs")).cast("double").alias("precision"),
-        (F.col("linked_same_person") / F.col("same_person_pairs")).cast("double").alias("recall"),
-    )
-
-
-def customer_identity_resolution(buyer_rows: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Link accounts that share zip, normalised city and purchase habits into one identity.
-
-    Accounts with the same signature are linked; identities are the connected components
-    of persons and signatures, found by min-label propagation (each round two
-    aggregations and one pointer-jumping join; rounds are written to the shared folder to
-    keep the plan short).  Labels only ever decrease, so propagation runs until no label
-    changes, however long a chain of shared signatures is.  No
-    pairs of accounts are ever generated, so a crowded zip costs one aggregation group,
-    not a quadratic number of comparisons.
+    accounts = buyer_rows.select("customer_id", PERSON, "zip_code").distinct()
+    reach = contacts.join(accounts.groupBy("customer_id").agg(F.min("zip_code").alias("zip_code")), "customer_id")
+    keys = reach.select("customer_id", F.explode(F.array(
+        F.struct(F.lit("").alias("zip"), F.col("email_hash").alias("contact")),
+        F.struct(F.col("zip_code").alias("zip"), F.col("phone_hash").alias("contact")))).alias("key")).where(
+        F.col("key.zip").isNotNull() & F.col("key.contact").isNotNull())
+    first = keys.groupBy("key").agg(F.min("customer_id").alias("first"))
+    groups = connected_components(keys.join(first, "key").select("first", "customer_id"))
+    return accounts.join(groups.withColumnRenamed("id", "customer_id"), "customer_id", "left").select(
+        "customer_id", PERSON, "zip_code", F.coalesce("component", "customer_id").alias("identity"))
+
+
+def customer_identity_resolution(buyer_rows: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each account with the person it resolves to: the smallest person id among its linked accounts."""
+    found = linked_accounts(buyer_rows, contacts)
+    person = found.groupBy("identity").agg(F.min(PERSON).alias("resolved_person_id"))
+    return found.join(person, "identity").select(
+        "customer_id", PERSON, "zip_code", "resolved_person_id", (F.col("resolved_person_id") != F.col(PERSON)).alias("linked"))
+
+
+def linking_quality(buyer_rows: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Precision and recall of account linking over pairs of accounts, judged by the known person ids.
+
+    Pairs are counted from group sizes, so none is ever formed.
     """
-    from marketstar.session import materialize
-
-    sig = account_signatures(buyer_rows, purchases)
-    edges = materialize(_signed(sig).select(PERSON, "sig").distinct(), "identity_edges")
-    labels = edges.select(PERSON).distinct().withColumn("label", F.col(PERSON))
-    while True:
-        group = edges.join(labels, PERSON).groupBy("sig").agg(F.min("label").alias("g"))
-        hop = edges.join(group, "sig").groupBy(PERSON).agg(F.min("g").alias("label"))
-        # Pointer jumping: a label is itself a person of the same identity, so taking
-        # that person's label too halves the length of label chains every round.
-        via = hop.select(F.col(PERSON).alias("_via"), F.col("label").alias("_via_label"))
-        new = (hop.join(via, hop["label"] == via["_via"], "left")
-               .select(PERSON, F.least("label", F.coalesce("_via_label", "label")).alias("label")))
-        new = materialize(new, "identity_labels")
-        changed = new.join(labels.withColumnRenamed("label", "old"), PERSON).where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
-    out = sig.join(labels, PERSON, "left").select(
-        "customer_id", PERSON, "zip_code", "city_norm", "habit_hour", "habit_weekday",
-        F.coalesce("label", F.col(PERSON)).alias("resolved_person_id"))
-    return out.withColumn("linked", F.col("resolved_person_id") != F.col(PERSON))
+    found = linked_accounts(buyer_rows, contacts).select("customer_id", PERSON, "identity").distinct()
+    count = lambda *by: found.groupBy(*by).count().agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
+    same, linked, both = count(PERSON), count("identity"), count("identity", PERSON)
+    return buyer_rows.sparkSession.createDataFrame(
+        [(same, linked, both, both / linked if linked else None, both / same if same else None)],
+        "same_person_pairs long, linked_pairs long, linked_same_person long, precision double, recall double")

@@ -158,3 +158,11 @@ def weekend_vs_weekday_revenue(lines_df: DataFrame) -> DataFrame:
     return (lines_df.groupBy("year", F.dayofweek("full_date").isin(1, 7).alias("is_weekend"))
             .agg(lines().alias("total_orders"), revenue().alias("revenue"))
             .orderBy("year", "is_weekend"))
+
+
+def monthly_category_share(lines_df: DataFrame) -> DataFrame:
+    """Revenue of each English category per month and its share of the month's revenue."""
+    by_category = lines_df.groupBy("year", "month", "category_english").agg(revenue().alias("revenue"))
+    month = F.sum("revenue").over(Window.partitionBy("year", "month"))
+    return by_category.select("year", "month", "category_english", "revenue",
+                              F.when(month != 0, pct(F.col("revenue"), month)).alias("share_pct"))

@@ -6,15 +6,16 @@ located zip or calendar day is left out, and repeated input rows multiply lines,
 a relational load of the raw files does.
 
 Plan shape: the order side (purchases, buyer accounts, first location row per zip) is joined
-first, because it has one row per order; the largest input, the order lines, is then
-shuffled once, on ``order_id``.  The product and geography dimensions are broadcast only
-after their row counts are checked.  The joined lines are written once to the shared folder
+first, because it has one row per order.  Each keyed dimension is stored before the fact is
+joined to it, so generated keys never change between the two, and Spark picks the joins from
+the stored sizes.  The joined lines are written once to the shared folder
 (:class:`Star.lines`), with both the buyer's and the zip's state, the category and the
 purchase day, so reports aggregate a single table and never repeat the joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -31,7 +32,6 @@ from marketstar.functions.calendar import (
     time_key,
 )
 from marketstar.functions.measures import line_amount
-from marketstar.operators.joins import broadcast_if_small
 from marketstar.session import materialize, size_shuffles
 from marketstar.sources.raw import RAW_TABLES, RawInputs, read_raw_inputs, table_path
 
@@ -144,17 +144,25 @@ class Star:
         }
 
 
-def build_star(raw: RawInputs, start: date = CALENDAR_START, end: date = CALENDAR_END) -> Star:
+def build_dimension(raw: RawInputs, name: str) -> DataFrame:
+    """One keyed dimension, stored in the shared folder so that its keys are fixed."""
+    built = {"dim_customers": lambda: dim_customers(raw.buyer_rows),
+             "dim_products": lambda: dim_products(raw.product_rows, raw.category_names),
+             "dim_geography": lambda: dim_geography(raw.geo_points)}[name]()
+    return materialize(built, name)
+
+
+def build_star(raw: RawInputs, start: date = CALENDAR_START, end: date = CALENDAR_END,
+               dimension: Callable[[str], DataFrame] | None = None) -> Star:
     """Build the warehouse from raw inputs.
 
-    The product and geography dimensions are counted and broadcast when proven small; the
-    joined lines are written once to the shared folder, which fixes their generated ids
+    ``dimension`` returns a stored dimension by name where one exists already.  The joined
+    lines are written once to the shared folder, which fixes their generated ids
     and lets every later report read files instead of repeating the joins.
     """
     spark = raw.purchases.sparkSession
-    customers = dim_customers(raw.buyer_rows)
-    products = broadcast_if_small(dim_products(raw.product_rows, raw.category_names))
-    geography = broadcast_if_small(dim_geography(raw.geo_points))
+    stored = dimension or (lambda name: build_dimension(raw, name))
+    customers, products, geography = stored("dim_customers"), stored("dim_products"), stored("dim_geography")
     orders = order_side(raw.purchases, customers, geography, start, end)
     lines = materialize(sales_lines(raw.purchase_lines, orders, products), "sales_lines")
     return Star(customers, products, geography, dim_time(spark, start, end), lines, (start, end))
@@ -162,6 +170,7 @@ def build_star(raw: RawInputs, start: date = CALENDAR_START, end: date = CALENDA
 
 _STARS: dict[tuple, Star] = {}
 _RAW: dict[tuple, RawInputs] = {}
+_DIMENSIONS: dict[tuple, DataFrame] = {}
 
 
 def _key(spark: SparkSession, source_dir: str, fmt: str) -> tuple:
@@ -176,16 +185,26 @@ def raw_for(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> RawIn
     return _RAW[key]
 
 
+def dimension_for(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A stored dimension of ``source_dir``, built once per session; the fact's keys point at its rows."""
+    key = (*_key(spark, source_dir, fmt), name)
+    if key not in _DIMENSIONS:
+        _DIMENSIONS[key] = build_dimension(raw_for(spark, source_dir, fmt), name)
+    return _DIMENSIONS[key]
+
+
 def star_for(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Star:
     """The star for ``source_dir``, built once per session and shared by every report."""
     key = _key(spark, source_dir, fmt)
     if key not in _STARS:
         size_shuffles(spark, [table_path(source_dir, t, fmt) for t in RAW_TABLES])
-        _STARS[key] = build_star(raw_for(spark, source_dir, fmt))
+        _STARS[key] = build_star(raw_for(spark, source_dir, fmt),
+                                 dimension=lambda name: dimension_for(spark, source_dir, name, fmt))
     return _STARS[key]
 
 
 def forget_stars() -> None:
     """Drop the per-session caches, e.g. after the raw files changed."""
     _STARS.clear()
+    _DIMENSIONS.clear()
     _RAW.clear()

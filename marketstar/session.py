@@ -33,9 +33,8 @@ def get_session(master: str | None = None, app_name: str = "marketstar",
     return builder.getOrCreate()
 
 
-# Target bytes of one shuffle partition, and the most partitions one shuffle gets.
+# Target bytes of one shuffle partition.
 SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def input_bytes(spark: SparkSession, path: str) -> int:
@@ -57,7 +56,7 @@ def size_shuffles(spark: SparkSession, paths: list[str], expansion: float = 3.0)
     current = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = sum(input_bytes(spark, p) for p in paths)
     wanted = int(total * expansion // SHUFFLE_PARTITION_BYTES) + 1
-    chosen = max(current, min(wanted, MAX_SHUFFLE_PARTITIONS))
+    chosen = max(current, wanted)
     if chosen != current:
         spark.conf.set("spark.sql.shuffle.partitions", str(chosen))
     return chosen

@@ -41,7 +41,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-from marketstar.operators.joins import broadcast_if_small
 from marketstar.plans.warehouse import (
     FACT_COLUMNS,
     dim_time,
@@ -192,7 +191,7 @@ def _order_ids(df: DataFrame) -> DataFrame:
 
 
 def _semi(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    return df.join(broadcast_if_small(keys.distinct()), on, "left_semi")
+    return df.join(keys.distinct(), on, "left_semi")
 
 
 def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
@@ -207,10 +206,9 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
     done = {r.batch_id: r.seq for r in log if r.state == "committed"}
     if batch_id in done:
         return stored_row_counts(spark, warehouse_dir)
-    started = {r.batch_id: r.seq for r in log if r.state == "started"}
-    seq = started.get(batch_id) or max([r.seq for r in log], default=0) + 1
-    if batch_id not in started:
-        _log(spark, warehouse_dir, batch_id, seq, "started")
+    # A retry gets a new number: loads committed since it stopped must not hide its rows.
+    seq = max([r.seq for r in log], default=0) + 1
+    _log(spark, warehouse_dir, batch_id, seq, "started")
     now = {**done, batch_id: seq}
     last = max((r for r in log if r.state == "committed"), key=lambda r: r.seq, default=None)
     bases = {t: (getattr(last, f"next_{k}") or 0) if last else 0 for t, k in _KEYS.items()}

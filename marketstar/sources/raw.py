@@ -2,8 +2,8 @@
 
 Every reader keeps every row and every value as it is (no trimming, no case folding, empty
 strings stay empty).  A value that does not fit its declared type fails the read: Parquet
-columns of another type are cast with a check that raises, and CSV is parsed in FAILFAST
-mode with all columns, so pruning never hides a bad value.
+columns of another type are checked when the table is opened and cast only if every value
+survives unchanged.  CSV is parsed in FAILFAST mode, which checks the columns that a job uses.
 """
 
 from __future__ import annotations
@@ -12,21 +12,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StringType, StructType
 
+from marketstar.session import size_shuffles
 from marketstar.sources.schemas import SCHEMAS
 
 RAW_TABLES = tuple(SCHEMAS)
 
 
-def _checked_cast(column: str, file_type, declared) -> Column:
+def _misfit(column: str, file_type, declared) -> Column:
+    """The value where the declared type cannot hold it exactly, else NULL."""
     value = F.col(column)
-    if file_type == declared:
-        return value
     cast = value.try_cast(declared)
-    message = F.concat(F.lit(f"value of {column} does not fit {declared.simpleString()}: "),
-                       value.cast("string"))
-    return F.when(value.isNotNull() & cast.isNull(), F.raise_error(message)).otherwise(cast).alias(column)
+    exact = "decimal(38,18)" if file_type == StringType() and isinstance(declared, DecimalType) else file_type
+    changed = F.lit(False) if exact == StringType() else cast.try_cast(exact) != value.try_cast(exact)
+    return F.when(value.isNotNull() & (cast.isNull() | changed), value.cast("string"))
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -35,7 +35,14 @@ def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFra
     missing = [f.name for f in schema.fields if f.name not in found]
     if missing:
         raise ValueError(f"{path} lacks declared columns {missing}")
-    return df.select([_checked_cast(f.name, found[f.name], f.dataType) for f in schema.fields])
+    other = [f for f in schema.fields if found[f.name] != f.dataType]
+    if other:
+        # Checked here, for all rows, because a job that prunes a column would never see its bad values.
+        misfits = df.agg(*(F.min(_misfit(f.name, found[f.name], f.dataType)).alias(f.name) for f in other)).first()
+        bad = {f.name: misfits[f.name] for f in other if misfits[f.name] is not None}
+        if bad:
+            raise ValueError(f"{path} holds values that do not fit their declared type: {bad}")
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -51,6 +58,7 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw input with its declared schema; ``fmt`` is ``parquet`` or ``csv``."""
     schema = SCHEMAS[table]
+    size_shuffles(spark, [path])
     if fmt == "parquet":
         return _read_parquet(spark, path, schema)
     if fmt == "csv":

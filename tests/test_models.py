@@ -2,13 +2,11 @@
 repurchase signal, and a forecast of an exactly exponential series."""
 
 import math
-import unicodedata
-from collections import Counter
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 from marketstar.plans import models
-from marketstar.sources.schemas import BUYER_ROWS, PURCHASES
+from marketstar.sources.schemas import BUYER_ROWS
 
 # Line schema the models read: the enriched fact lines.
 LINES = ("customer_unique_id string, full_date date, total_amount decimal(11,2), "
@@ -22,109 +20,16 @@ def _line(person, day, amount, category="a", state="SP", freight="1.00"):
 
 # Account linking ----------------------------------------------------------------------------
 
-def _norm_city(city):
-    if city is None:
-        return None
-    stripped = "".join(c for c in unicodedata.normalize("NFD", city) if not unicodedata.combining(c))
-    return " ".join(stripped.lower().split()) if stripped.strip() else ""
-
-
-def _brute_identity(buyers, orders):
-    habits = {}
-    for _, customer, _, ts, *_ in orders:
-        if ts is not None:
-            habits.setdefault(customer, Counter())[(ts.hour, ts.isoweekday() % 7 + 1)] += 1
-    accounts = set((c, p, z, city) for c, p, z, city, _ in buyers)
-    parent = {}
-
-    def find(x):
-        while parent.setdefault(x, x) != x:
-            x = parent[x]
-        return x
-
-    for customer, person, zip_code, city in accounts:
-        find(("p", person))
-        if customer not in habits or zip_code is None or _norm_city(city) is None:
-            continue
-        top = max(habits[customer].items(), key=lambda kv: (kv[1], -kv[0][0], -kv[0][1]))[0]
-        sig = ("s", zip_code, _norm_city(city), top)
-        parent[find(("p", person))] = find(sig)
-    groups = {}
-    for customer, person, zip_code, city in accounts:
-        groups.setdefault(find(("p", person)), set()).add(person)
-    return {(c, p): min(groups[find(("p", p))]) for c, p, _, _ in accounts}
-
-
-# Made-up accounts: person ids, zips and cities are invented for the test.
-IDENTITY_BUYERS = [
-    ("c1", "pa", "01000", "São Paulo", "SP"),
-    ("c2", "pb", "01000", "sao  paulo ", "SP"),     # same place, other spelling
-    ("c3", "pc", "01000", "SAO PAULO", "SP"),       # same place, other habit
-    ("c4", "pc", "02000", "Rio", "RJ"),
-    ("c5", "pd", "02000", "rio", "RJ"),             # links to pc through c4
-    ("c6", "pe", None, "Rio", "RJ"),                # no zip: never linked
-    ("c7", "pf", "03000", "Recife", "PE"),          # no purchases: never linked
-    ("c1", "pa", "01000", "São Paulo", "SP"),       # repeated row
-]
-_MONDAY = datetime(2018, 3, 5, 14, 0)
-IDENTITY_ORDERS = [
-    ("o1", "c1", "delivered", _MONDAY, None, None, None, None),
-    ("o2", "c1", "delivered", _MONDAY + timedelta(days=7), None, None, None, None),
-    ("o3", "c2", "delivered", _MONDAY + timedelta(days=14), None, None, None, None),
-    ("o4", "c3", "delivered", _MONDAY + timedelta(hours=3), None, None, None, None),
-    ("o5", "c4", "delivered", _MONDAY + timedelta(days=1), None, None, None, None),
-    ("o6", "c5", "delivered", _MONDAY + timedelta(days=8), None, None, None, None),
-    ("o7", "c5", "delivered", _MONDAY + timedelta(days=9, hours=1), None, None, None, None),
-    ("o8", "c5", "delivered", _MONDAY + timedelta(days=1, hours=1), None, None, None, None),
-    ("o9", "c6", "delivered", _MONDAY, None, None, None, None),
-]
-
-
-def test_identity_resolution_matches_union_find(spark):
-    buyers, orders = IDENTITY_BUYERS, IDENTITY_ORDERS
-    got = models.customer_identity_resolution(
-        spark.createDataFrame(buyers, BUYER_ROWS), spark.createDataFrame(orders, PURCHASES))
-    result = {(r.customer_id, r.customer_unique_id): r.resolved_person_id for r in got.collect()}
-    assert result == _brute_identity(buyers, orders)
-    assert result[("c2", "pb")] == "pa"
-    assert result[("c5", "pd")] == "pc"
-
-
-def _signature(customer, zip_code, city, orders):
-    habits = Counter((ts.hour, ts.isoweekday() % 7 + 1) for _, c, _, ts, *_ in orders if c == customer and ts)
-    if not habits or zip_code is None or city is None:
-        return None
-    top = max(habits.items(), key=lambda kv: (kv[1], -kv[0][0], -kv[0][1]))[0]
-    return (zip_code, _norm_city(city), top)
-
-
-def test_linking_quality_matches_pair_count(spark):
-    buyers, orders = IDENTITY_BUYERS, IDENTITY_ORDERS
-    accounts = sorted(set((c, p, z, city) for c, p, z, city, _ in buyers))
-    pairs = [(a, b) for i, a in enumerate(accounts) for b in accounts[i + 1:]]
-    same_person = sum(a[1] == b[1] for a, b in pairs)
-    sigs = {a: _signature(a[0], a[2], a[3], orders) for a in accounts}
-    linked = [(a, b) for a, b in pairs if sigs[a] is not None and sigs[a] == sigs[b]]
-    got = models.linking_quality(spark.createDataFrame(buyers, BUYER_ROWS),
-                                 spark.createDataFrame(orders, PURCHASES)).collect()[0]
-    assert got.same_person_pairs == same_person
-    assert got.linked_pairs == len(linked)
-    assert got.linked_same_person == sum(a[1] == b[1] for a, b in linked)
-    assert got.precision == (got.linked_same_person / got.linked_pairs if linked else None)
-
-
-def test_identity_chain_longer_than_a_few_rounds(spark):
-    # A chain p0 - p1 - ... - p29 where neighbours share one signature each.
-    buyers, orders = [], []
-    base = datetime(2018, 1, 1, 0, 0)
-    for i in range(30):
-        for j, zip_code in enumerate((f"{i:05d}", f"{i + 1:05d}")):
-            cid = f"c{i}_{j}"
-            buyers.append((cid, f"p{i:02d}", zip_code, "x", "SP"))
-            orders.append((f"o{i}_{j}", cid, "delivered", base, None, None, None, None))
-    got = models.customer_identity_resolution(
-        spark.createDataFrame(buyers, BUYER_ROWS), spark.createDataFrame(orders, PURCHASES))
-    assert {r.resolved_person_id for r in got.collect()} == {"p00"}
+def test_accounts_link_by_contact(spark):
+    # Made-up contacts: c1 and c2 share an e-mail, c2 and c3 a phone in one zip, c4 only a placeholder phone.
+    buyers = [("c1", "pa", "1", "x", "SP"), ("c2", "pb", "2", "x", "SP"), ("c3", "pc", "2", "x", "SP"),
+              ("c4", "pd", "3", "x", "SP"), ("c5", "pe", None, "x", "SP")]
+    contacts = spark.createDataFrame([("c1", "e1", "p0"), ("c2", "e1", "p1"), ("c3", None, "p1"), ("c4", None, "p0")],
+                                     "customer_id string, email_hash string, phone_hash string")
+    rows = spark.createDataFrame(buyers, BUYER_ROWS)
+    got = {r.customer_id: r.resolved_person_id for r in models.customer_identity_resolution(rows, contacts).collect()}
+    assert got == {"c1": "pa", "c2": "pa", "c3": "pa", "c4": "pd", "c5": "pe"}
+    assert models.linking_quality(rows, contacts).first().linked_pairs == 3
 
 
 # RFM clusters --------------------------------------------------------------------------------

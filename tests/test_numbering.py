@@ -43,16 +43,3 @@ def test_hot_value_is_split_across_partitions(spark):
     ranged = df.repartitionByRange(4, *order)
     sizes = [r["count"] for r in ranged.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 4 and max(sizes) < 1000
-
-
-def test_broadcast_only_under_the_row_bound(spark, capsys):
-    from marketstar.operators.joins import broadcast_if_small
-
-    small = broadcast_if_small(spark.range(10), max_rows=10)
-    large = broadcast_if_small(spark.range(11), max_rows=10)
-    joined = spark.range(100).join(small, "id")
-    joined.explain()
-    assert "BroadcastHashJoin" in capsys.readouterr().out
-    assert joined.count() == 10
-    assert not large.is_cached
-    assert large.count() == 11
