@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -83,8 +85,12 @@ def _mixed(string: str) -> bool:
 def find_random(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Random-looking strings outside the spans already ``taken``."""
     found = []
+    taken = sorted(taken)
+    starts = [s for s, _ in taken]
+    reach = list(accumulate((e for _, e in taken), max))
     for m in _CANDIDATE.finditer(text):
-        if _mixed(m[0]) and not any(s < m.end() and m.start() < e for s, e in taken):
+        before = bisect_left(starts, m.end())
+        if _mixed(m[0]) and not (before and reach[before - 1] > m.start()):
             _, p_random, p_text = randomness(m[0])
             found.append((p_text, p_random, m.span()))
     found.sort()
