@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.operators.numbering import with_positions
-from marketstar.plans import approx, basket, customers, growth, quality, rfm, sales, views
-from marketstar.plans.warehouse import dimension_for, raw_for, star_for
+from marketstar.plans import approx, basket, customers, growth, operations, quality, rfm, sales, views
+from marketstar.plans.warehouse import dim_time, dimension_for, raw_for, star_for
 from marketstar.session import new_work_dir
 from marketstar.sinks import incremental, reports, warehouse_store
 from marketstar.streaming import jobs as stream_jobs
@@ -247,6 +247,26 @@ def late_delivery_by_state(spark, source_dir):
                                             sources.load_customers(spark, source_dir))
 
 
+# Payments, deliveries and sellers ---------------------------------------------------------
+
+def monthly_payment_mix(spark, source_dir):
+    return operations.monthly_payment_mix(sources.load_orders(spark, source_dir), sources.load_payments(spark, source_dir))
+
+
+def payment_reconciliation(spark, source_dir):
+    return operations.payment_reconciliation(
+        sources.load_orders(spark, source_dir), sources.load_order_items(spark, source_dir),
+        sources.load_payments(spark, source_dir))
+
+
+def order_backlog_by_day(spark, source_dir):
+    return operations.order_backlog_by_day(sources.load_orders(spark, source_dir), dim_time(spark))
+
+
+def seller_scorecard(spark, source_dir):
+    return operations.seller_scorecard(sources.load_order_items(spark, source_dir), sources.load_orders(spark, source_dir))
+
+
 # RFM --------------------------------------------------------------------------------------
 
 def _rfm(spark, source_dir) -> DataFrame:

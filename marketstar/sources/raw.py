@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructType
 
 from marketstar.session import size_shuffles
-from marketstar.sources.schemas import SCHEMAS
+from marketstar.sources.schemas import REPORT_SCHEMAS, SCHEMAS
 
 RAW_TABLES = tuple(SCHEMAS)
 
@@ -57,7 +57,7 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw input with its declared schema; ``fmt`` is ``parquet`` or ``csv``."""
-    schema = SCHEMAS[table]
+    schema = (SCHEMAS | REPORT_SCHEMAS)[table]
     size_shuffles(spark, [path])
     if fmt == "parquet":
         return _read_parquet(spark, path, schema)
@@ -118,3 +118,8 @@ def load_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order lines with exact decimal price and freight, every row kept."""
     return read_raw(spark, table_path(source_dir, "purchase_lines"), "purchase_lines")
+
+
+def load_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw payments, one or more per order, every row kept."""
+    return read_raw(spark, table_path(source_dir, "payments"), "payments")

@@ -50,6 +50,12 @@ PURCHASE_LINES = _schema(
     ("price", MONEY), ("freight_value", MONEY),
 )
 
+PAYMENTS = _schema(
+    ("order_id", StringType()), ("payment_no", IntegerType()), ("payment_type", StringType()),
+    ("installments", IntegerType()), ("payment_value", MONEY),
+)
+
+#: The inputs of the warehouse.
 SCHEMAS = {
     "buyer_rows": BUYER_ROWS,
     "product_rows": PRODUCT_ROWS,
@@ -59,6 +65,9 @@ SCHEMAS = {
     "purchase_lines": PURCHASE_LINES,
 }
 
+#: Inputs that reports read beside the warehouse.
+REPORT_SCHEMAS = {"payments": PAYMENTS}
+
 # Longest text each warehouse column may hold, in characters.
 TEXT_LIMITS = {
     "customer_id": 50, "customer_unique_id": 50, "product_id": 50, "zip_code": 20,

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("category_names", "product_rows", "geo_points", "buyer_rows", "purchases", "purchase_lines")
+TABLES = ("category_names", "product_rows", "geo_points", "buyer_rows", "purchases", "purchase_lines", "payments")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
