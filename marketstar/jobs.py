@@ -59,9 +59,10 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_for(spark, source_dir).fact_sales
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the star from raw files, audit keys, store the five tables; row counts per table."""
-    star = star_for(spark, source_dir)
+def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                    fmt: str = "parquet") -> DataFrame:
+    """Build the star from raw files (``parquet`` or ``csv``), audit keys, store the five tables; row counts per table."""
+    star = star_for(spark, source_dir, fmt)
     target = warehouse_dir or new_work_dir(spark, "warehouse")
     return warehouse_store.write_warehouse(star, target)
 

@@ -118,6 +118,15 @@ def sales_lines(purchase_lines: DataFrame, orders: DataFrame, products: DataFram
     )
 
 
+def resolve_keys(fact: DataFrame, customers: DataFrame, products: DataFrame, geography: DataFrame) -> DataFrame:
+    """The fact with the ids, category and place that its keys point at, one row per fact row."""
+    return (fact.join(customers.select("customer_key", "customer_id"), "customer_key")
+            .join(products.select("product_key", "product_id", "category_english"), "product_key")
+            .join(geography.select("geography_key", "zip_code", "city", "state"), "geography_key")
+            .select("customer_id", "product_id", "category_english", "zip_code", "city", "state", "time_key",
+                    "price", "freight_value", "total_amount", "order_status"))
+
+
 @dataclass
 class Star:
     """The five warehouse tables plus the enriched, materialized fact lines."""

@@ -45,6 +45,7 @@ from marketstar.plans.warehouse import (
     FACT_COLUMNS,
     dim_time,
     order_side,
+    resolve_keys,
     sales_lines,
 )
 from marketstar.session import materialize
@@ -132,7 +133,7 @@ _DIM_SCHEMAS = {
 }
 _FACT_SCHEMA = ("sale_id long, customer_key long, product_key long, geography_key long, "
                 "time_key int, price decimal(10,2), freight_value decimal(10,2), "
-                "total_amount decimal(11,2), order_status string, customer_unique_id string, "
+                "total_amount decimal(10,2), order_status string, customer_unique_id string, "
                 "order_id string, sale_year int")
 
 
@@ -169,6 +170,13 @@ def read_fact(spark: SparkSession, warehouse_dir: str, batches: dict[str, int])
     return live.drop("line_seq", BATCH)
 
 
+def resolved_fact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The stored fact of all committed loads, read back through its keys."""
+    batches = committed_batches(spark, warehouse_dir)
+    return resolve_keys(read_fact(spark, warehouse_dir, batches), *(
+        read_dimension(spark, warehouse_dir, t, batches) for t in ("dim_customers", "dim_products", "dim_geography")))
+
+
 def stored_row_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """One row per warehouse table with the rows its committed loads hold."""
     batches = committed_batches(spark, warehouse_dir)

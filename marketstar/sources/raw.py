@@ -3,7 +3,7 @@
 Every reader keeps every row and every value as it is (no trimming, no case folding, empty
 strings stay empty).  A value that does not fit its declared type fails the read: Parquet
 columns of another type are checked when the table is opened and cast only if every value
-survives unchanged.  CSV is parsed in FAILFAST mode, which checks the columns that a job uses.
+survives unchanged.  CSV files are stored as typed tables first, which checks all their values.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from marketstar.session import size_shuffles
+from marketstar.operators.numbering import with_positions
+from marketstar.session import materialize, size_shuffles
 from marketstar.sources.schemas import REPORT_SCHEMAS, SCHEMAS
 
 RAW_TABLES = tuple(SCHEMAS)
@@ -45,14 +46,31 @@ def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _fitted(column: str, declared) -> Column:
+    """Text as its declared type; a value that the type cannot hold exactly stops the job."""
+    if declared == StringType():
+        return F.col(column)
+    bad = _misfit(column, StringType(), declared)
+    message = F.concat(F.lit(f"{column} holds a value that does not fit {declared.simpleString()}: "), bad)
+    return F.when(bad.isNotNull(), F.raise_error(message)).otherwise(F.col(column).try_cast(declared))
+
+
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    # A unique character as nullValue keeps quoted empty strings ("") as empty text;
-    # only truly empty fields become NULL.
-    reader = (spark.read.schema(schema)
-              .option("header", True).option("escape", '"').option("mode", "FAILFAST")
-              .option("nullValue", "\u0001").option("emptyValue", ""))
-    df = reader.csv(path)
-    return df.select([F.col(f.name) for f in schema.fields])
+    """Comma-separated files with a header line; columns bind by position, whatever the header says.
+
+    An empty field is NULL and ``""`` is empty text.  ``line_no`` is no column of the file but the row's
+    place in it.  The typed rows are stored once, which checks every value, also those no job uses.
+    """
+    columns = [f.name for f in schema.fields if f.name != "line_no"]
+    # A character that no file holds as nullValue keeps quoted empty strings as empty text.
+    df = (spark.read.schema(StructType([StructField(c, StringType()) for c in columns]))
+          .option("header", True).option("escape", '"').option("mode", "FAILFAST").option("multiLine", True)
+          .option("nullValue", "\u0001").option("emptyValue", "").csv(path))
+    if "line_no" in schema.fieldNames():
+        placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_row"))
+        df = with_positions(placed, [F.col("_file"), F.col("_row")], name="line_no")
+    typed = [F.col("line_no") if f.name == "line_no" else _fitted(f.name, f.dataType).alias(f.name) for f in schema.fields]
+    return materialize(df.select(typed), "typed-text")
 
 
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
