@@ -1,12 +1,14 @@
 """Models over the fact lines: RFM clusters, repeat-purchase propensity, GMV forecast and
 account linking.  Training and scoring run as Spark ML or Spark SQL jobs; nothing is
-collected except the fitted model parameters.
+collected except the fitted model parameters and one sum per calendar month.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -145,37 +147,49 @@ def propensity_holdout(lines_df: DataFrame, horizon_days: int = 180, test_share:
 
 # Monthly GMV forecast ---------------------------------------------------------------------
 
+def _exponential(t: np.ndarray, value: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Constant growth rate over all months, times the mean factor of the calendar month."""
+    slope, start = np.polyfit(t - t[0], np.log(value), 1) if len(t) > 1 else (0.0, np.log(value[0]))
+    rest = np.log(value) - start - slope * (t - t[0])
+    season = [rest[t % 12 == m % 12].mean() if (t % 12 == m % 12).any() else 0.0 for m in at]
+    return np.exp(start + slope * (at - t[0]) + np.array(season))
+
+
+def _damped_line(t: np.ndarray, value: np.ndarray, at: np.ndarray, months: int = 12, damping: float = 0.8) -> np.ndarray:
+    """The straight line through the last ``months`` months, whose rise fades by ``damping`` each month ahead."""
+    recent = t > t[-1] - months
+    x, y = t[recent] - t[-1], value[recent]
+    slope, level = np.polyfit(x, y, 1) if len(x) > 1 else (0.0, y[0])
+    ahead = np.maximum(at - t[-1], 0)
+    steps = np.minimum(at - t[-1], 0) + (1 - damping ** ahead) / (1 - damping)
+    return np.maximum(level + slope * steps, 0)
+
+
 def monthly_gmv_forecast(lines_df: DataFrame, horizon: int = 6) -> DataFrame:
     """Forecast gross merchandise value for the ``horizon`` months after the last month with lines.
 
-    A log-linear trend is fitted with Spark's regression aggregates over the monthly
-    series, and a multiplicative month-of-year factor is taken from the mean residual of
-    that calendar month.  History rows carry the actual value next to the fitted one.
+    Spark sums the lines to one row per calendar month.  Two trends are fitted without the last months, and
+    the one that comes closer to them is fitted again on all.  History rows carry the actual value
+    next to the fitted one.  Without lines there is no forecast.
     """
-    monthly = (lines_df.groupBy("year", "month").agg(F.sum("total_amount").alias("gmv"))
-               .where(F.col("gmv") > 0)
-               .withColumn("t", (F.col("year") * 12 + F.col("month") - 1).cast("double"))
-               .withColumn("lg", F.log(F.col("gmv").cast("double"))))
-    fit = monthly.agg(F.regr_slope("lg", "t").alias("slope"), F.regr_intercept("lg", "t").alias("icpt"),
-                      F.max("t").alias("t_last")).first()
-    slope, icpt, t_last = (fit.slope or 0.0), (fit.icpt or 0.0), fit.t_last
-    trend = F.lit(icpt) + F.lit(slope) * F.col("t")
-    seasonal = (monthly.groupBy("month").agg(F.avg(F.col("lg") - trend).alias("season")))
-    spark = lines_df.sparkSession
-    future = spark.range(1, horizon + 1).select(
-        (F.lit(t_last) + F.col("id")).alias("t")) if t_last is not None else spark.range(0).select(
-        F.lit(0.0).alias("t"))
-    future = future.select(
-        (F.floor(F.col("t") / 12)).cast("int").alias("year"),
-        (F.col("t") % 12 + 1).cast("int").alias("month"),
-        F.lit(None).cast("decimal(20,2)").alias("gmv"), "t", F.lit("forecast").alias("kind"))
-    history = monthly.select(F.col("year").cast("int"), F.col("month").cast("int"),
-                             F.col("gmv").cast("decimal(20,2)"), "t", F.lit("history").alias("kind"))
-    both = history.unionByName(future).join(seasonal, "month", "left")
-    return both.select(
-        "year", "month", "kind", "gmv",
-        F.exp(trend + F.coalesce("season", F.lit(0.0))).cast("decimal(20,2)").alias("forecast_gmv"),
-    ).orderBy("year", "month")
+    months = (lines_df.groupBy("year", "month").agg(F.sum("total_amount").cast("decimal(20,2)").alias("gmv"))
+              .where(F.col("gmv") > 0).orderBy("year", "month").collect())
+    rows = []
+    if months:
+        t = np.array([r.year * 12 + r.month - 1 for r in months])
+        value = np.array([float(r.gmv) for r in months])
+        known = len(t) - min(horizon, len(t) // 3)
+
+        def miss(trend) -> float:
+            return float(np.abs(trend(t[:known], value[:known], t[known:]) / value[known:] - 1).sum())
+
+        at = np.concatenate([t, t[-1] + np.arange(1, horizon + 1)])
+        fitted = min((_damped_line, _exponential), key=miss)(t, value, at)
+        actual = [r.gmv for r in months] + [None] * horizon
+        rows = [(int(m // 12), int(m % 12 + 1), "forecast" if g is None else "history", g, Decimal(f"{f:.2f}"))
+                for m, g, f in zip(at, actual, fitted)]
+    return lines_df.sparkSession.createDataFrame(
+        rows, "year int, month int, kind string, gmv decimal(20,2), forecast_gmv decimal(20,2)")
 
 
 # Account linking --------------------------------------------------------------------------

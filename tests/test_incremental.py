@@ -134,3 +134,30 @@ def test_keys_are_unique_across_loads(spark, warehouse):
     fact = incremental.read_fact(spark, warehouse, batches)
     assert fact.select("sale_id").distinct().count() == fact.count()
     assert fact.where(F.col("customer_key").isNull() | F.col("product_key").isNull()).count() == 0
+
+
+def test_stopped_load_retried_after_a_later_one(spark, warehouse, monkeypatch):
+    later = {**{t: [] for t in SCHEMAS},
+             "buyer_rows": [("c9", "u9", "z1", "sp", "SP")],
+             "purchases": [("o9", "c9", "delivered", _ts(2018, 7, 1), None, None, None, None)],
+             "purchase_lines": [("o9", 1, "p1", "s", None, Decimal("5.00"), Decimal("1.00")),
+                                ("o1", 3, "p1", "s", None, Decimal("6.00"), Decimal("1.00"))]}
+    incremental.refresh_warehouse(spark, warehouse, _raw(spark, LOAD_1), "load-1")
+    real_log = incremental._log
+
+    def stop_at_commit(spark_, wh, batch_id, seq, state, next_keys=None):
+        if state == "committed":
+            raise RuntimeError("stopped")
+        real_log(spark_, wh, batch_id, seq, state, next_keys)
+
+    monkeypatch.setattr(incremental, "_log", stop_at_commit)
+    with pytest.raises(RuntimeError):
+        incremental.refresh_warehouse(spark, warehouse, _raw(spark, LOAD_2), "load-2")
+    monkeypatch.setattr(incremental, "_log", real_log)
+    incremental.refresh_warehouse(spark, warehouse, _raw(spark, later), "load-3")
+    done = _counts(incremental.refresh_warehouse(spark, warehouse, _raw(spark, LOAD_2), "load-2"))
+    star, want = _full_build(spark, LOAD_1, LOAD_2, later)
+    assert done == want
+    fact = incremental.read_fact(spark, warehouse, incremental.committed_batches(spark, warehouse))
+    assert _fact_rows(fact) == _fact_rows(star.lines)
+    assert fact.select("sale_id").distinct().count() == fact.count()

@@ -87,3 +87,16 @@ def test_forecast_continues_exact_exponential_trend(spark):
         want = 100 * 1.1 ** (24 + i)
         assert math.isclose(float(r.forecast_gmv), want, rel_tol=1e-3)
     assert len([r for r in out if r.kind == "history"]) == 24
+
+
+def test_forecast_of_steady_growth_beats_the_last_month(spark):
+    # Made-up months that rise by 100 each, with one peak.
+    value = [1000 + 100 * t + (900 if t == 14 else 0) for t in range(30)]
+    rows = [_line("p", date(2016 + t // 12, t % 12 + 1, 15), f"{v}.00") for t, v in enumerate(value[:24])]
+    out = models.monthly_gmv_forecast(spark.createDataFrame(rows, LINES), horizon=6).collect()
+    found = [float(r.forecast_gmv) for r in out if r.kind == "forecast"]
+    assert sum(abs(f - v) for f, v in zip(found, value[24:])) < 0.7 * sum(abs(value[23] - v) for v in value[24:])
+
+
+def test_forecast_without_lines_is_empty(spark):
+    assert models.monthly_gmv_forecast(spark.createDataFrame([], LINES)).collect() == []
