@@ -4,8 +4,11 @@ A document is its set of n-grams.  Sets of similar size are dealt into the same
 hash of the n-gram, and each part keeps the parity (XOR) of its members' hashes.  One n-gram that only one
 of two documents has changes one part at most, so the number of parts that differ never exceeds
 the size of the symmetric difference.  With one part more than the largest difference that the
-threshold allows, two linked documents agree in at least one part.  Documents meet on equal parts, and every
-pair that meets is verified on its whole texts.
+threshold allows, two linked documents agree in at least one part.
+
+Documents with equal sets are one set from the start.  Sets meet on equal parts: first each with one set of
+the part, then, where a part still holds sets of several groups, every set with those of the other groups whose
+sketches are near enough.  Every pair that meets is verified on its whole texts.
 """
 
 from __future__ import annotations
@@ -25,6 +28,10 @@ BAND_RATIO = 1.65
 HASH_BITS = 48
 #: From so many parts on, the chance that all parts with members differ while an empty one agrees is nil.
 ENOUGH_PARTS = 24
+#: 64-bit words of the sketch that is compared before texts are.
+SKETCH_WORDS = 16
+#: Documents with equal sets are dealt over so many tasks.
+SALTS = 16
 
 
 def _band_edges() -> np.ndarray:
@@ -84,34 +91,50 @@ def part_keys(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent:
     return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
-def set_sizes(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id and n_shingles, the number of distinct n-grams, of every row."""
+def set_ids(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One value per text that depends on its set of n-grams only; 0 for an empty set."""
+    ids = np.zeros(len(sizes), np.uint64)
+    if len(owner):
+        starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+        ids[owner[starts]] = mix(np.add.reduceat(mix(hashes + np.uint64(1)), starts))
+    return ids.view(np.int64)
+
+
+def profiles(docs: DataFrame, size: int) -> DataFrame:
+    """doc_id, n_shingles (number of distinct n-grams), set_id and a parity sketch of every row."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            n = np.zeros(len(batch), np.int64)
-            for lo, hi, owner, _ in shingle_sets(encode(batch["text"]), size):
-                n[lo:hi] = np.bincount(owner, minlength=hi - lo)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": n})
+            for lo, hi, owner, hashes in shingle_sets(encode(batch["text"]), size):
+                sizes = np.bincount(owner, minlength=hi - lo)
+                spread = mix(hashes + np.uint64(2))
+                sketch = np.zeros((hi - lo) * SKETCH_WORDS, np.uint64)
+                word = (spread >> np.uint64(32)).astype(np.int64) % SKETCH_WORDS
+                np.bitwise_xor.at(sketch, owner * SKETCH_WORDS + word, np.uint64(1) << (spread & np.uint64(63)))
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[lo:hi].array, "n_shingles": sizes,
+                                    "set_id": set_ids(owner, hashes, sizes),
+                                    "sketch": list(sketch.view(np.int64).reshape(-1, SKETCH_WORDS))})
 
-    return docs.mapInPandas(run, "doc_id bigint, n_shingles bigint")
+    return docs.mapInPandas(run, "doc_id bigint, n_shingles bigint, set_id bigint, sketch array<bigint>")
 
 
-def candidate_pairs(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (center, doc_id) that agree in a part.  Each part's documents are paired with the smallest id among them."""
+def shared_parts(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Parts in which different sets agree: key, set_id, and center, the smallest set_id of the key."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
             for lo, hi, owner, hashes in shingle_sets(encode(batch["text"]), size):
-                keys, owners = part_keys(owner, hashes, np.bincount(owner, minlength=hi - lo), percent)
-                yield pd.DataFrame({"key": keys.view(np.int64), "doc_id": ids[lo:hi][owners]})
+                sizes = np.bincount(owner, minlength=hi - lo)
+                keys, owners = part_keys(owner, hashes, sizes, percent)
+                found = pd.DataFrame({"key": keys.view(np.int64), "set_id": set_ids(owner, hashes, sizes)[owners]})
+                yield found.drop_duplicates()
 
-    keys = docs.mapInPandas(run, "key bigint, doc_id bigint")
-    first = F.first("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
-    return keys.withColumn("center", first).filter("center != doc_id").select("center", "doc_id").distinct()
+    keys = docs.mapInPandas(run, "key bigint, set_id bigint")
+    same = Window.partitionBy("key")
+    return (keys.withColumn("center", F.min("set_id").over(same)).withColumn("last", F.max("set_id").over(same))
+            .filter("center != last").select("key", "set_id", "center").distinct())
 
 
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose n-gram sets reach the threshold, counted on the whole texts."""
+    """The pairs (center, doc_id) whose n-gram sets reach the threshold, counted on the whole texts."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             left, right = encode(batch["center_text"]), encode(batch["text"])
@@ -140,20 +163,73 @@ def _shingles(text: bytes, size: int) -> np.ndarray:
     return np.unique(windows(hashes, min(size, len(hashes)))) if len(hashes) else hashes
 
 
+def first_of_set(known: DataFrame, sets: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and first_id, the smallest doc_id with an equal set, of every row."""
+    copied = sets.filter("n_docs > 1").select(
+        "set_id", "n_shingles", "first_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = known.select("doc_id", "n_shingles", "set_id", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"))
+    return salted.join(copied, ["set_id", "n_shingles", "salt"], "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")).alias("first_id"))
+
+
+def near_in_sketch(open_parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (center, doc_id) of different groups that share a part and may reach the threshold by size and sketch.
+
+    The bits in which two sketches differ never outnumber the n-grams that only one of the sets has.
+    """
+    a, b = (open_parts.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "component", "n_shingles", "sketch")))
+            for side in "ab")
+    n, m = F.col("a_n_shingles"), F.col("b_n_shingles")
+    differ = sum((F.bit_count(F.col("a_sketch")[k].bitwiseXOR(F.col("b_sketch")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
+    near = ((F.col("a_component") < F.col("b_component")) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
+            & ((100 + percent) * differ <= (100 - percent) * (n + m)))
+    return a.join(b, "key").filter(near).select(F.col("a_doc_id").alias("center"), F.col("b_doc_id").alias("doc_id")).distinct()
+
+
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word n-grams have a Jaccard similarity of ``percent`` or more.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable by links, one row per input
     row.  Words are compared with A-Z lower-cased.  A text with fewer words is one n-gram as a whole; null and
     empty texts are linked with nothing.  doc_id must be an integer; rows that share one are one document
-    to the links.
+    to the links, and rows without one are linked with nothing.
     """
     slim = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
-    pairs = materialize(candidate_pairs(slim, size, percent), "candidate-pairs")
-    links = materialize(verified(pairs, slim, size, percent), "links")
-    groups = connected_components(links).select(F.col("id").alias("doc_id"), "component")
-    return set_sizes(slim, size).join(groups, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    known = materialize(profiles(slim, size), "set-profiles")
+    slim = slim.filter("doc_id is not null")
+    sets = materialize(known.filter("doc_id is not null and n_shingles > 0").groupBy("set_id", "n_shingles")
+                       .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs")), "distinct-sets")
+    placed = materialize(first_of_set(known, sets), "first-of-set")
+    parts = materialize(shared_parts(slim, size, percent), "shared-parts")
+
+    # One pair per set and part is enough to join most groups.
+    first = sets.select("set_id", F.col("first_id").alias("doc_id"))
+    centers = sets.select(F.col("set_id").alias("center"), F.col("first_id").alias("center_id"))
+    pairs = materialize(parts.filter("set_id != center").select("set_id", "center").distinct().join(first, "set_id")
+                        .join(centers, "center").select(F.col("center_id").alias("center"), "doc_id"), "candidate-pairs")
+    repeated = known.groupBy("doc_id").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter("a != b")
+    one_id = placed.join(repeated, "doc_id", "left_semi").select(F.col("first_id").alias("center"), "doc_id")
+    groups = materialize(connected_components(verified(pairs, slim, size, percent).union(one_id)), "groups")
+
+    # What is left are links between sets that no center joins.
+    same = Window.partitionBy("key")
+    members = parts.select("key", "set_id").join(first, "set_id").join(groups, F.col("doc_id") == F.col("id"), "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    apart = (members.withColumn("least", F.min("component").over(same)).withColumn("most", F.max("component").over(same))
+             .withColumn("n", F.count("*").over(same)).filter("least != most and n > 2").select("key", "doc_id", "component"))
+    open_parts = materialize(apart.join(known.select("doc_id", "n_shingles", "sketch"), "doc_id"), "open-parts")
+    more = materialize(near_in_sketch(open_parts, percent), "candidate-pairs")
+    wanted = more.select("doc_id").union(more.select("center")).distinct()
+    late = verified(more, slim.join(wanted, "doc_id", "left_semi"), size, percent)
+    group_of = open_parts.select("doc_id", "component").distinct()
+    merged = connected_components(
+        late.join(group_of, "doc_id").select("center", F.col("component").alias("b"))
+        .join(group_of.withColumnRenamed("doc_id", "center"), "center").select(F.col("component").alias("a"), "b"))
+
+    grouped = placed.join(groups, F.col("first_id") == F.col("id"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("group"))
+    return grouped.join(merged, F.col("group") == F.col("id"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "group").alias("component_id"))
 
 
 def keep_one_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
