@@ -132,16 +132,17 @@ def mix(docs: DataFrame, sources: str = "source", weights: Sequence[float] = WEI
     sizes = {s: sum(n for g, n in groups.items() if s in g) for s in {s for g in groups for s in g}}
     wanted = targets(sizes, weights, budget)
     given = cheapest_flow(groups, wanted)
-    plan = spark.createDataFrame(
+    # One small row per set of sources, already held here: broadcast, so that no source's documents gather in one task.
+    plan = F.broadcast(spark.createDataFrame(
         [(found[g].grp, list(g), sizes[g[0]], float(wanted[g[0]]),
           given[g] // n if n else 0, given[g] % n if n else 0) for g, n in groups.items()],
-        "plan_grp string, sources array<string>, source_size long, target double, passes long, rest long")
+        "plan_grp string, sources array<string>, source_size long, target double, passes long, rest long"))
     slices = sized.groupBy("grp", slice_of.alias("slice")).agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("grp").orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     edges = (slices.withColumn("upto", upto).join(plan, F.col("grp") == F.col("plan_grp"))
              .filter((F.col("upto") > F.col("rest")) & (F.col("upto") - F.col("words") <= F.col("rest")))
              .select(F.col("grp").alias("edge_grp"), F.col("slice").alias("edge"), (F.col("rest") - F.col("upto") + F.col("words")).alias("open")))
-    placed = (sized.join(plan, F.col("grp") == F.col("plan_grp")).join(materialize(edges, "slice-edges"), F.col("grp") == F.col("edge_grp"), "left")
+    placed = (sized.join(plan, F.col("grp") == F.col("plan_grp")).join(F.broadcast(materialize(edges, "slice-edges")), F.col("grp") == F.col("edge_grp"), "left")
               .withColumn("slice", slice_of))
     before = F.coalesce(F.sum("size").over(Window.partitionBy("grp").orderBy("draw", "doc_id")
                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
