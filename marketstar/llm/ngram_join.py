@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.llm.tokens import Words, chunks, encode, mix, windows
@@ -172,18 +172,35 @@ def first_of_set(known: DataFrame, sets: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")).alias("first_id"))
 
 
-def near_in_sketch(open_parts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (center, doc_id) of different groups that share a part and may reach the threshold by size and sketch.
+def _may_link(a: Column, b: Column, percent: int) -> Column:
+    """Whether size and sketch let two sets reach the threshold.
 
     The bits in which two sketches differ never outnumber the n-grams that only one of the sets has.
     """
-    a, b = (open_parts.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "component", "n_shingles", "sketch")))
-            for side in "ab")
-    n, m = F.col("a_n_shingles"), F.col("b_n_shingles")
-    differ = sum((F.bit_count(F.col("a_sketch")[k].bitwiseXOR(F.col("b_sketch")[k])) for k in range(SKETCH_WORDS)), F.lit(0))
-    near = ((F.col("a_component") < F.col("b_component")) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
-            & ((100 + percent) * differ <= (100 - percent) * (n + m)))
-    return a.join(b, "key").filter(near).select(F.col("a_doc_id").alias("center"), F.col("b_doc_id").alias("doc_id")).distinct()
+    n, m = a["n_shingles"], b["n_shingles"]
+    differ = sum((F.bit_count(a["sketch"][k].bitwiseXOR(b["sketch"][k])) for k in range(SKETCH_WORDS)), F.lit(0))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differ <= (100 - percent) * (n + m))
+
+
+def near_a_hub(open_parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (center, doc_id) of different groups: every part's members with one of them, drawn anew for each part."""
+    hub = F.min_by("member", F.xxhash64("key", "member.doc_id")).over(Window.partitionBy("key"))
+    hub_group = F.min_by("component", F.xxhash64("key", "member.doc_id")).over(Window.partitionBy("key"))
+    drawn = open_parts.withColumn("hub", hub).withColumn("hub_group", hub_group).filter("component != hub_group")
+    return drawn.filter(_may_link(F.col("hub"), F.col("member"), percent)).select(
+        F.col("hub.doc_id").alias("center"), F.col("member.doc_id").alias("doc_id")).distinct()
+
+
+def near_each_other(open_parts: DataFrame, percent: int) -> DataFrame:
+    """All pairs (center, doc_id) of different groups that share a part and may link."""
+    a, b = (open_parts.select("key", F.col("member").alias(side), F.col("component").alias(f"{side}_group")) for side in "ab")
+    near = (F.col("a_group") < F.col("b_group")) & _may_link(F.col("a"), F.col("b"), percent)
+    return a.join(b, (a["key"] == b["key"]) & near).select(F.col("a.doc_id").alias("center"), F.col("b.doc_id").alias("doc_id")).distinct()
+
+
+def _relabel(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    to = merged.select(F.col("id").alias("component"), F.col("component").alias("merged"))
+    return rows.join(to, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -211,25 +228,27 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     one_id = placed.join(repeated, "doc_id", "left_semi").select(F.col("first_id").alias("center"), "doc_id")
     groups = materialize(connected_components(verified(pairs, slim, size, percent).union(one_id)), "groups")
 
-    # What is left are links between sets that no center joins.
+    # What is left are links between sets that no center joins.  A random hub per part joins sets with many links
+    # to another group, so that few pairs remain for the last step.
     same = Window.partitionBy("key")
     members = parts.select("key", "set_id").join(first, "set_id").join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     apart = (members.withColumn("least", F.min("component").over(same)).withColumn("most", F.max("component").over(same))
              .withColumn("n", F.count("*").over(same)).filter("least != most and n > 2").select("key", "doc_id", "component"))
-    open_parts = materialize(apart.join(known.select("doc_id", "n_shingles", "sketch"), "doc_id"), "open-parts")
-    more = materialize(near_in_sketch(open_parts, percent), "candidate-pairs")
-    wanted = more.select("doc_id").union(more.select("center")).distinct()
-    late = verified(more, slim.join(wanted, "doc_id", "left_semi"), size, percent)
-    group_of = open_parts.select("doc_id", "component").distinct()
-    merged = connected_components(
-        late.join(group_of, "doc_id").select("center", F.col("component").alias("b"))
-        .join(group_of.withColumnRenamed("doc_id", "center"), "center").select(F.col("component").alias("a"), "b"))
-
-    grouped = placed.join(groups, F.col("first_id") == F.col("id"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("group"))
-    return grouped.join(merged, F.col("group") == F.col("id"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "group").alias("component_id"))
+    open_parts = materialize(apart.join(known.select("doc_id", "n_shingles", "sketch"), "doc_id").select(
+        "key", "component", F.struct("doc_id", "n_shingles", "sketch").alias("member")), "open-parts")
+    placed = placed.join(groups, F.col("first_id") == F.col("id"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component"))
+    for choose in (near_a_hub, near_each_other):
+        more = materialize(choose(open_parts, percent), "candidate-pairs")
+        wanted = more.select("doc_id").union(more.select("center")).distinct()
+        late = verified(more, slim.join(wanted, "doc_id", "left_semi"), size, percent)
+        group_of = open_parts.select(F.col("member.doc_id").alias("doc_id"), "component").distinct()
+        merged = materialize(connected_components(
+            late.join(group_of, "doc_id").select("center", F.col("component").alias("b"))
+            .join(group_of.withColumnRenamed("doc_id", "center"), "center").select(F.col("component").alias("a"), "b")), "merged-groups")
+        open_parts, placed = _relabel(open_parts, merged), _relabel(placed, merged)
+    return placed.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
 
 
 def keep_one_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
