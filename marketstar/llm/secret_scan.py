@@ -3,9 +3,10 @@
 Long unbroken strings are candidates.  The alphabet is inferred (digits, hex, base32, base64 ...),
 then three tests judge whether the string looks drawn at random from it: chi-squared for equal use
 of the characters, the number of runs above and below the middle of the alphabet, and the serial
-correlation of neighbours.  Ordinary words repeat letters more often than random ones do; the
-p-value of that evidence shrinks with length, and the Benjamini-Hochberg rule over the candidates of
-a document keeps the share of false finds low whatever their number and length.
+correlation of neighbours.  Ordinary words repeat letters more often than random ones do, and mostly join
+letters that often stand together; the p-value of that evidence shrinks with length.  The
+Benjamini-Hochberg rule over the candidates of a document that pass the tests for randomness keeps the share
+of false finds low; paths, slugs and identifiers that fail them do not raise the bar for a key.
 """
 
 from __future__ import annotations
@@ -39,6 +40,12 @@ _SETS = {name: (frozenset(a), {c: i for i, c in enumerate(a)}) for name, a in AL
 
 #: Chance that two characters of an ordinary string are equal, whatever its alphabet.
 TEXT_COINCIDENCE = 0.065
+#: Each letter with those that often follow it in words, and the least share of such pairs in ordinary strings.
+_PAIRS = frozenset(g[0] + c for g in (
+    "abcdgilmnprstuvy baelouy caehiklortu dadeiosu eacdefglmnprstvxy faefiloru ger haeiot iabcdefglmnoprstv ke ladefilostu "
+    "mabeimop nacdefgiostu oabcdklmnoprstuw paeloprstuy qu racdegiklmnorstuy sacehiopstuy tacehioprstuy uabceilmnprst vae whio "
+    "xet ygpw").split() for c in g[1:])
+TEXT_PAIRS = 0.75
 LEAST_RANDOM = 0.001
 FALSE_SHARE = 0.01
 
@@ -73,7 +80,13 @@ def randomness(string: str) -> tuple[str, float, float]:
     pairs = n * (n - 1) / 2
     equal = sum(c * (c - 1) for c in counts) / 2
     text = TEXT_COINCIDENCE if size > 16 else 2.5 / size
-    p_text = _upper_tail((text * pairs - equal) / math.sqrt(text * pairs * (1 - text)))
+    unlike_text = (text * pairs - equal) / math.sqrt(text * pairs * (1 - text))
+    lower = body.lower()
+    joined = [x + y for x, y in zip(lower, lower[1:]) if x.isalpha() and y.isalpha()]
+    if joined:
+        rare = TEXT_PAIRS * len(joined) - sum(p in _PAIRS for p in joined)
+        unlike_text = (unlike_text + rare / math.sqrt(len(joined) * TEXT_PAIRS * (1 - TEXT_PAIRS))) / math.sqrt(2)
+    p_text = _upper_tail(unlike_text)
     return name, min(p_uniform, p_runs, p_serial), p_text
 
 
@@ -92,10 +105,11 @@ def find_random(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]
         before = bisect_left(starts, m.end())
         if _mixed(m[0]) and not (before and reach[before - 1] > m.start()):
             _, p_random, p_text = randomness(m[0])
-            found.append((p_text, p_random, m.span()))
+            if p_random >= LEAST_RANDOM:
+                found.append((p_text, m.span()))
     found.sort()
     passed = max((k for k, x in enumerate(found, 1) if x[0] <= FALSE_SHARE * k / len(found)), default=0)
-    return [span for _, p_random, span in found[:passed] if p_random >= LEAST_RANDOM]
+    return [span for _, span in found[:passed]]
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
