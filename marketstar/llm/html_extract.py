@@ -72,10 +72,35 @@ _MAIN = {"article", "main"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
            "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Elements and names whose articles are never the page's own: replies, teasers, link lists.
+_CLOSED = {"nav", "footer", "aside", "menu", "dialog"}
+_CLOSED_NAMES = re.compile("comments?|disqus|footer|menu|nav|navbar|navigation|related|replies|respond|complementary|contentinfo")
 _SIDE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notice|popup|promo|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsored|"
-    r"subscribe|toolbar|widget|complementary|contentinfo)(?![a-z])")
+    r"ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|login|masthead|modal|newsletter|notice|popup|promo|search|share|sharing|"
+    r"sidebar|signup|social|sponsored|subscribe|toolbar|widget")
+#: Words that say where such a part stands or what holds it.
+_PLACES = re.compile(
+    "site|main|page|post|article|entry|story|blog|user|primary|secondary|top|bottom|left|right|upper|lower|header|head|global|mobile|"
+    "desktop|sticky|fixed|floating|inline|wrapper|wrap|container|box|block|area|section|region|panel|list|items?|group|inner|outer|body|"
+    "text|title|form|field|buttons?|btns?|links?|icons?|bar|posts|articles|stories|message|policy|overlay|dialog|thread|tags")
+_NOT_PREFIXES = {"no", "non", "not", "has", "is"}
+
+
+@lru_cache(maxsize=10_000)
+def _side_of(names: str) -> int:
+    """What the class, id and role of an element say: 2 for a side part with no article of the page inside, 1 for others, 0 for none.
+
+    A name counts if all its words do, after a short prefix such as ``wp-`` or none: ``has-sidebar`` names no sidebar.
+    """
+    found = 0
+    for name in names.lower().split():
+        words = [w for w in re.split(r"[\W\d_]+", name) if w]
+        kinds = [2 if _CLOSED_NAMES.fullmatch(w) else 1 if _SIDE_NAMES.fullmatch(w) else 0 if _PLACES.fullmatch(w) else None for w in words]
+        if len(kinds) > 1 and kinds[0] is None and len(words[0]) <= 3 and words[0] not in _NOT_PREFIXES:
+            del kinds[0]
+        if kinds and None not in kinds:
+            found = max(found, *kinds)
+    return found
 
 
 class _Blocks(HTMLParser):
@@ -84,20 +109,20 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, int]] = []
         self.parts: list[str] = []
         self.linked = 0
         self.links = 0
 
-    def _state(self) -> tuple[bool, bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False, False)
+    def _state(self) -> tuple[bool, bool, int]:
+        return self.open[-1][1:] if self.open else (False, False, 0)
 
     def flush(self) -> None:
         found = "".join(self.parts).split()
         if found:
             _, article, side = self._state()
             heading = any(re.fullmatch("h[1-6]", t[0]) for t in self.open[-3:])
-            self.blocks.append((" ".join(found), len(found), min(self.linked, len(found)), article, side, heading))
+            self.blocks.append((" ".join(found), len(found), min(self.linked, len(found)), article, side > 0, heading))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -118,11 +143,15 @@ class _Blocks(HTMLParser):
                 if self.open[k][0] not in _INLINE and self.open[k][0] != "p":
                     break
         silent, article, side = self._state()
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower() if tag not in ("html", "body") else ""
-        if tag in _MAIN and not side:
-            article = True
-        elif tag in _SIDE or tag == "header" and not article or names and _SIDE_NAMES.search(names.replace("_", "-")):
-            side = True
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v) if tag not in ("html", "body") else ""
+        named = _side_of(names) if names else 0
+        if tag in _MAIN and (not side or side == 1 and not named):
+            # A wrapper may be named after a part beside the article that it holds too.
+            article, side = True, 0
+        elif tag in _CLOSED:
+            side = 2
+        elif tag in _SIDE or tag == "header" and not article or named:
+            side = max(side, named, 1)
         self.links += tag == "a"
         self.open.append((tag, silent or tag in _SILENT or any(k == "hidden" for k, _ in attrs), article, side))
 
