@@ -252,6 +252,16 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
 
 def keep_one_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group the smallest doc_id stays."""
-    extra = link_documents(docs, size, percent).filter("component_id != doc_id").select(F.col("doc_id").alias("extra_id"))
-    return docs.join(extra, docs["doc_id"].eqNullSafe(extra["extra_id"]), "left_anti")
+    """The rows of ``docs`` without near copies: of each group the row with the smallest doc_id stays.
+
+    Every row counts by its own text, so rows that repeat a doc_id or have none are copies like others.  Of texts
+    without words, which have no near copies, one stays for each doc_id, and all without a doc_id.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    links = link_documents(numbered.select(F.col("_row").alias("doc_id"), "text"), size, percent).select(
+        F.col("doc_id").alias("_row"), "n_shingles", "component_id")
+    by_id = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    kept = (links.join(numbered.select("_row", "doc_id"), "_row")
+            .groupBy(F.when(by_id, F.col("doc_id")).alias("same_id"), F.when(~by_id, F.col("component_id")).alias("group"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")))
+    return numbered.join(kept.select("first._row"), "_row", "left_semi").drop("_row")
