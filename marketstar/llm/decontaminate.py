@@ -95,7 +95,7 @@ class Matcher:
         owners: dict[bytes, set[str]] = {}
         for item, text in items:
             for window in item_windows(text, size):
-                owners.setdefault(window, set()).add(item)
+                owners.setdefault(window, set()).update(() if item is None else (item,))
         self.owners = [sorted(x) for x in owners.values()]
         self.n_words = np.array([p.count(b" ") - 1 for p in owners], np.int64)
         by_length: dict[int, list[tuple[int, bytes]]] = {}
@@ -151,11 +151,11 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, bl
 
     Returns doc_id, n_words, hits (places of the words inside an occurrence) and items (ids of
     the items that occur, as sorted strings), one row per input row.  Null and empty texts have no words;
-    equal items are all reported.  The benchmark is broadcast in blocks of at most about ``block_chars``
+    equal items are all reported, and one without an id only by its hits.  The benchmark is broadcast in blocks of at most about ``block_chars``
     characters, each scanned in turn within one pass over the documents.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("text")).dropna()
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("text")).dropna(subset=["text"])
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = total // block_chars + 1
     found = docs.select(F.col("doc_id").alias("doc_id"), F.col("text").alias("text"),
