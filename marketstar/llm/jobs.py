@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import decontaminate, html_extract, language_id, language_model, mixing, ngram_join, quality_rules, secret_scan, suffix_dedup, window_dedup
+from marketstar.llm import decontaminate, html_extract, language_id, language_model, mixing, ngram_join, packing, quality_rules, secret_scan, suffix_dedup, window_dedup
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,9 @@ def repeated_word_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_byte_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte passages that earlier documents have."""
     return suffix_dedup.drop_repeats(_table(spark, source_dir, "documents")).drop("kept")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every piece of every tokenised document stands in training sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = packing.cut(_table(spark, source_dir, "documents"))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
