@@ -240,5 +240,6 @@ def _packer(size: int, number: int, last: bool):
             for length in lengths:
                 out.append((rows[length].pop(), length, *((None, None) if k < n_open else (first + k, offset))))
                 offset += length
-        return pd.DataFrame(out, columns=["row", "length", "sequence_id", "offset"]).astype({"sequence_id": "Int64", "offset": "Int64"})
+        # Through floats, which pandas takes for numbers with gaps, large ids would lose digits.
+        return pd.DataFrame({name: pd.array(values, "Int64") for name, values in zip(("row", "length", "sequence_id", "offset"), zip(*out))})
     return packed
