@@ -17,6 +17,7 @@ Layout below the warehouse folder, every table split by ``load_batch``:
 * ``dim_time/``         the calendar, written once;
 * ``fact_sales/``       partitioned by ``sale_year`` and ``load_batch``;
 * ``superseded/``       per load, the orders whose fact lines it re-derived;
+* ``outdated/<input>/`` per load, the keys of staged rows that it brought newer versions of;
 * ``_batches/``         the load log: one ``started`` and one ``committed`` row per load.
 
 Which orders a load touches: orders with new lines or a new order row, orders of buyers
@@ -26,6 +27,10 @@ the staged rows and written as the new load's fact lines; the lines earlier load
 those orders are masked by ``superseded`` (merge on read), so no stored file is ever
 rewritten.  A load whose orders are all new is therefore a pure append.
 
+A load may also bring newer versions of known rows (``newer``): all its rows of a key then take the place of
+the earlier ones, in the same way.  Only keys whose rows really differ are staged again, so a full export in which few
+orders changed costs one comparison, not a second warehouse.
+
 Restarts: every step writes only the new load's own partitions (replacing them on a
 retry), and the ``committed`` row is written last.  Readers only see committed loads, so
 a stop at any point leaves the earlier warehouse intact, and running the same load again
@@ -41,6 +46,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
+from marketstar.functions.measures import revenue
 from marketstar.plans.warehouse import (
     FACT_COLUMNS,
     dim_time,
@@ -48,12 +54,14 @@ from marketstar.plans.warehouse import (
     resolve_keys,
     sales_lines,
 )
-from marketstar.session import materialize
+from marketstar.session import input_bytes, materialize
 from marketstar.sources.raw import RawInputs
 from marketstar.sources.schemas import SCHEMAS
 
 TABLES = ("dim_customers", "dim_products", "dim_geography", "dim_time", "fact_sales")
 BATCH = "load_batch"
+# Inputs whose rows may come again in a newer version, and what identifies them.
+VERSION_KEYS = {"purchases": ["order_id"], "purchase_lines": ["order_id", "order_item_id"]}
 _LOG_SCHEMA = ("batch_id string, seq long, state string, "
                "next_customer_key long, next_product_key long, next_sale_id long")
 # Surrogate keys of a load are the previous load's next free key plus a per-load id;
@@ -163,11 +171,25 @@ def read_fact(spark: SparkSession, warehouse_dir: str, batches: dict[str, int])
     fact = _of_batches(_read(spark, _path(warehouse_dir, "fact_sales"), _schema(_FACT_SCHEMA)), batches)
     masks = _of_batches(_read(spark, _path(warehouse_dir, "superseded"),
                               _schema("order_id string, seq long")), batches).drop(BATCH)
-    seqs = spark.createDataFrame(list(batches.items()) or [("", 0)], "b string, line_seq long")
-    lines = fact.join(F.broadcast(seqs), fact[BATCH] == seqs["b"]).drop("b")
-    live = lines.join(masks, (lines["order_id"] == masks["order_id"]) & (masks["seq"] > lines["line_seq"]),
-                      "left_anti")
-    return live.drop("line_seq", BATCH)
+    return _unmasked(fact, masks, ["order_id"], batches).drop(BATCH)
+
+
+def changed_lines(spark: SparkSession, warehouse_dir: str, batch_id: str,
+                  batches: dict[str, int]) -> tuple[DataFrame, DataFrame]:
+    """The fact lines that one committed load added, and the earlier ones that it replaced."""
+    seq = batches[batch_id]
+    added = _read(spark, _path(warehouse_dir, "fact_sales"), _schema(_FACT_SCHEMA)).where(F.col(BATCH) == batch_id)
+    touched = _read(spark, _path(warehouse_dir, "superseded"), _schema("order_id string, seq long")).where(F.col(BATCH) == batch_id)
+    before = read_fact(spark, warehouse_dir, {b: s for b, s in batches.items() if s < seq})
+    return added.drop(BATCH), before.join(touched.select("order_id"), "order_id", "left_semi")
+
+
+def _unmasked(rows: DataFrame, masks: DataFrame, key: list[str], batches: dict[str, int]) -> DataFrame:
+    """Rows of the given loads whose key no later load masks (``masks``: the key and the masking load's ``seq``)."""
+    seqs = rows.sparkSession.createDataFrame(list(batches.items()) or [("", 0)], "b string, row_seq long")
+    placed = rows.join(F.broadcast(seqs), rows[BATCH] == seqs["b"]).drop("b")
+    same = reduce(lambda a, b: a & b, [placed[k] == masks[k] for k in key])
+    return placed.join(masks, same & (masks["seq"] > placed["row_seq"]), "left_anti").drop("row_seq")
 
 
 def resolved_fact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -189,9 +211,23 @@ def stored_row_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 # Refresh ----------------------------------------------------------------------------------------
 
-def _staged(spark: SparkSession, warehouse_dir: str, table: str, batches) -> DataFrame:
-    df = _read(spark, _path(warehouse_dir, "staged", table), SCHEMAS[table])
-    return _of_batches(df, batches).drop(BATCH)
+def _staged(spark: SparkSession, warehouse_dir: str, table: str, batches: dict[str, int]) -> DataFrame:
+    """The raw rows of the given loads, each key in the newest version that they hold."""
+    df = _of_batches(_read(spark, _path(warehouse_dir, "staged", table), SCHEMAS[table]), batches)
+    outdated = _path(warehouse_dir, "outdated", table)
+    if table in VERSION_KEYS and len(batches) > 1 and input_bytes(spark, outdated):
+        key = VERSION_KEYS[table]
+        schema = StructType([f for f in SCHEMAS[table] if f.name in key]).add("seq", "long")
+        df = _unmasked(df, _of_batches(_read(spark, outdated, schema), batches).drop(BATCH), key, batches)
+    return df.drop(BATCH)
+
+
+def _newer_versions(arrived: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Keys of ``arrived`` whose rows, repeats counted, are not just those that ``stored`` has."""
+    columns = arrived.columns
+    known = stored.join(arrived.select(key).distinct(), key, "left_semi").select(columns)
+    both = arrived.withColumn("_copies", F.lit(1)).unionByName(known.withColumn("_copies", F.lit(-1)))
+    return both.dropna(subset=key).groupBy(columns).agg(F.sum("_copies").alias("_copies")).where("_copies != 0").select(key).distinct()
 
 
 def _order_ids(df: DataFrame) -> DataFrame:
@@ -203,12 +239,16 @@ def _semi(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
-                      batch_id: str) -> DataFrame:
+                      batch_id: str, newer: tuple[str, ...] = ()) -> DataFrame:
     """Add the raw rows of one load (``batch_id``) to the warehouse; table row counts.
 
     The first load of an empty folder builds the whole warehouse.  A load that is already
     committed changes nothing.  ``batch_id`` must identify the arrived files, e.g. their
     folder name or arrival time.
+
+    Rows of the inputs named in ``newer`` (``purchases``, ``purchase_lines``) replace all earlier rows with the same key
+    instead of adding to them.  Keys that the load doesn't name keep their rows; rows without a key, which no fact line can
+    come from, are left out.
     """
     log = batch_log(spark, warehouse_dir)
     done = {r.batch_id: r.seq for r in log if r.state == "committed"}
@@ -224,12 +264,17 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
 
     # 1. Stage the raw rows of this load.
     for table, df in new.tables().items():
+        if table in newer:
+            key = VERSION_KEYS[table]
+            changed = materialize(_newer_versions(df, _staged(spark, warehouse_dir, table, done), key), "changed_keys")
+            _write_part(changed.withColumn("seq", F.lit(seq).cast("long")), warehouse_dir, f"outdated/{table}", batch_id)
+            df = df.join(changed, key, "left_semi").select(df.columns)
         df.write.mode("overwrite").parquet(_path(warehouse_dir, "staged", table, f"{BATCH}={batch_id}"))
 
     def staged(table, batches):
         return _staged(spark, warehouse_dir, table, batches)
 
-    mine = [batch_id]
+    mine = {batch_id: seq}
 
     # 2. Dimensions.
     _write_part(_keyed(staged("buyer_rows", mine).select(
@@ -291,3 +336,16 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
         next_keys[table] = _next_key(spark, warehouse_dir, table, batch_id, bases[table])
     _log(spark, warehouse_dir, batch_id, seq, "committed", next_keys)
     return stored_row_counts(spark, warehouse_dir)
+
+
+# Reports on changes ---------------------------------------------------------------------------------
+
+def status_changes(spark: SparkSession, warehouse_dir: str, since: str) -> DataFrame:
+    """Fact lines by the status that their order had after load ``since`` (NULL if it wasn't there) and has now."""
+    batches = committed_batches(spark, warehouse_dir)
+    earlier = {b: seq for b, seq in batches.items() if seq <= batches[since]}
+    # Repeated rows of an order are copies, so any of them has its status.
+    before = _staged(spark, warehouse_dir, "purchases", earlier).groupBy("order_id").agg(F.min("order_status").alias("previous_status"))
+    return (read_fact(spark, warehouse_dir, batches).join(before, "order_id", "left")
+            .groupBy("previous_status", "order_status")
+            .agg(F.count(F.lit(1)).alias("line_count"), revenue().alias("revenue")))

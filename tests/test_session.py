@@ -2,7 +2,7 @@
 
 import os
 
-from marketstar.session import MAX_SHUFFLE_PARTITIONS, input_bytes, size_shuffles
+from marketstar.session import SHUFFLE_PARTITION_BYTES, input_bytes, size_shuffles
 from tests.conftest import DATA_DIR
 
 
@@ -14,11 +14,12 @@ def test_small_input_keeps_partition_count(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
-def test_large_input_raises_and_caps(spark):
+def test_large_input_raises_the_count_without_a_cap(spark):
     path = os.path.join(DATA_DIR, "sf0.01", "purchase_lines.parquet")
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
-        assert size_shuffles(spark, [path], expansion=1e9) == MAX_SHUFFLE_PARTITIONS
+        wanted = int(input_bytes(spark, path) * 1e9 // SHUFFLE_PARTITION_BYTES) + 1
+        assert wanted > 100_000 and size_shuffles(spark, [path], expansion=1e9) == wanted
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
