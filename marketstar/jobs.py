@@ -17,6 +17,7 @@ from marketstar.plans.warehouse import dim_time, dimension_for, raw_for, star_fo
 from marketstar.session import new_work_dir
 from marketstar.sinks import incremental, reports, warehouse_store
 from marketstar.streaming import jobs as stream_jobs
+from marketstar.streaming import matching
 from marketstar.sources import raw as sources
 
 
@@ -446,3 +447,10 @@ def customer_identity_resolution(spark, source_dir):
 def identity_linking_quality(spark, source_dir):
     from marketstar.plans import models
     return models.linking_quality(sources.load_customers(spark, source_dir), _contacts(spark, source_dir))
+
+
+def streaming_unmatched_orders(spark, source_dir, work_dir: str | None = None):
+    """Match orders and lines while both stream in; what is still without a counterpart after all have arrived."""
+    work = work_dir or new_work_dir(spark, "matching")
+    matching.run_matching(*_streams(spark, source_dir), f"{work}/rows", f"{work}/_checkpoint")
+    return matching.unmatched(spark, f"{work}/rows", f"{work}/_checkpoint")
