@@ -28,6 +28,12 @@ LABELLED = """
  9 0.00  80 0.00   0 0.00 0 1 0 0
 60 0.10  12 0.00  25 0.00 0 1 1 0
  1 0.00  70 0.00  90 0.00 0 1 0 0
+ 5 1.00  40 0.00   5 1.00 1 1 0 0
+ 9 0.00   9 0.00   3 0.00 1 1 0 0
+12 0.00  80 0.00   0 0.00 1 1 0 0
+20 0.00  15 0.00  10 0.00 1 1 0 0
+40 0.00  60 0.00  50 0.00 1 1 0 0
+ 4 0.00  30 0.00  20 0.00 1 1 1 0
  7 0.00   2 1.00  45 0.00 1 0 1 1
 45 0.00   7 0.00  60 0.00 1 0 0 1
  1 0.00  45 0.00  38 0.00 1 0 0 1
@@ -36,6 +42,18 @@ LABELLED = """
 14 0.20  90 0.00   0 0.00 1 0 0 1
  3 0.00   6 1.00   8 1.00 1 0 0 1
 25 0.60  50 0.00  40 0.00 1 0 0 1
+ 8 0.00   6 0.00   6 0.00 1 0 0 1
+ 4 0.00  20 0.00   4 0.00 1 0 0 1
+ 5 0.00  91 0.00   1 0.00 1 0 0 1
+10 0.00  57 0.00   0 0.00 1 0 0 1
+11 0.00  35 0.00   4 1.00 1 0 0 1
+ 9 0.00   9 0.00   3 0.00 1 0 0 1
+ 6 0.00   4 0.00   2 0.00 1 0 0 1
+ 5 0.00   3 1.00   4 1.00 1 0 0 1
+ 6 0.00   0 0.00   0 0.00 1 0 0 1
+ 4 0.00   6 0.00   4 0.00 1 0 1 1
+ 3 0.00  13 0.00   3 1.00 1 0 1 1
+ 8 0.10   3 1.00   0 0.00 1 0 0 1
  3 1.00  30 0.00  35 0.00 1 0 0 1
  1 0.00   1 0.00   1 0.00 1 0 0 1
  6 1.00   3 1.00   5 1.00 0 0 0 0
@@ -114,6 +132,10 @@ class _Blocks(HTMLParser):
         self.linked = 0
         self.links = 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A declaration such as ``<![if x]>`` is a comment up to the next ``>``, as browsers read it."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def _state(self) -> tuple[bool, bool, int]:
         return self.open[-1][1:] if self.open else (False, False, 0)
 
