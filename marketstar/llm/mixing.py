@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.llm.quality_rules import words
+from marketstar.llm.rows import numbered
 from marketstar.session import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -109,14 +110,15 @@ def cheapest_flow(groups: dict[tuple, int], quotas: dict, costs: Sequence[int] =
 
 
 def mix(docs: DataFrame, sources: str = "source", weights: Sequence[float] = WEIGHTS, budget: float = BUDGET,
-        seed: int = SEED) -> DataFrame:
+        seed: int = SEED, keep: Sequence[str] = ()) -> DataFrame:
     """Choose how many words the mix takes of every document.
 
     ``sources`` is a column with a source name, or with an array of them where sources overlap.  Returns
     doc_id, sources (array), size (words), source_size and target (of the document's first source) and taken,
     one row per input row.  ``taken`` beyond ``size`` means repetition, never more than twice; the document at the
     edge of a partial pass gives some of its words.  Null texts have size 0; a null source is a source of its
-    own, last in order.  Equal inputs and seeds give equal mixes.  The plan holds one entry per distinct set of
+    own, last in order.  Equal inputs and seeds give equal mixes, also where rows share a doc_id or have none: they are drawn by
+    their text too.  Columns named in ``keep`` come back beside the others.  The plan holds one entry per distinct set of
     sources on the driver, whatever the number of documents.
     """
     spark = docs.sparkSession
@@ -125,7 +127,7 @@ def mix(docs: DataFrame, sources: str = "source", weights: Sequence[float] = WEI
     sized = materialize(docs.select(
         F.col("doc_id").alias("doc_id"), F.to_json(member).alias("grp"),
         F.size(words(F.coalesce(F.col("text"), F.lit("")))).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col("doc_id")).alias("draw")), "document-sizes")
+        F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("draw"), *keep), "document-sizes")
     slice_of = F.pmod("draw", F.lit(SLICES))
     found = {tuple(json.loads(r.grp)): r for r in sized.groupBy("grp").agg(F.sum("size").alias("size")).collect()}
     groups = {g: r.size for g, r in found.items()}
@@ -152,10 +154,14 @@ def mix(docs: DataFrame, sources: str = "source", weights: Sequence[float] = WEI
         "extra", F.when(F.col("slice") < F.col("edge"), F.col("size")).otherwise(0))
     return others.unionByName(at_edge).select(
         "doc_id", "sources", "size", "source_size", "target",
-        (F.col("passes") * F.col("size") + F.col("extra")).cast("long").alias("taken"))
+        (F.col("passes") * F.col("size") + F.col("extra")).cast("long").alias("taken"), *keep)
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the mix uses, with ``words_taken`` telling how much of each (over its size: repeated)."""
-    taken = mix(docs).filter("taken > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("taken").alias("words_taken"))
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["mixed_id"])).drop("mixed_id")
+    """The rows of ``docs`` that the mix uses, with ``words_taken`` telling how much of each (over its size: repeated).
+
+    Each row has its own share, also where ids repeat or are missing.  An earlier column ``words_taken`` is replaced.
+    """
+    rows = numbered(docs.drop("words_taken"))
+    taken = mix(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), keep=["row"]).filter("taken > 0")
+    return rows.join(taken.select("row", F.col("taken").alias("words_taken")), "row").select("doc.*", "words_taken")

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketstar.llm.rows import numbered
 from marketstar.llm.tokens import Words, chunks, encode, mix, windows
 from marketstar.operators.components import connected_components
 from marketstar.session import materialize
@@ -66,10 +67,12 @@ def part_keys(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent:
     """Keys of all parts of all texts of a range, with the text each belongs to."""
     own = np.searchsorted(EDGES, sizes, "right") - 1
     keys, owners = [], []
-    for up in (0, 1):
-        band = own + up
-        # The smaller of two linked texts may lie one band below the larger; it looks there too.
-        active = (sizes > 0) & ((up == 0) | (100 * sizes >= percent * EDGES[band]))
+    for up in range(len(EDGES) - 1):
+        band = np.minimum(own + up, len(EDGES) - 2)
+        # The smaller of two linked texts may lie in a lower band than the larger, so it looks in all that the larger can be in.
+        active = (sizes > 0) & ((up == 0) | (own + up == band) & (100 * sizes >= percent * EDGES[band]))
+        if not active.any():
+            break
         parts = (100 - percent) * 2 * (EDGES[band + 1] - 1) // (100 + percent) + 1
         for level in range(4):
             if not active.any():
@@ -257,11 +260,11 @@ def keep_one_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     Every row counts by its own text, so rows that repeat a doc_id or have none are copies like others.  Of texts
     without words, which have no near copies, one stays for each doc_id, and all without a doc_id.
     """
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    links = link_documents(numbered.select(F.col("_row").alias("doc_id"), "text"), size, percent).select(
-        F.col("doc_id").alias("_row"), "n_shingles", "component_id")
+    rows = numbered(docs)
+    links = link_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"), size, percent).select(
+        F.col("doc_id").alias("row"), "n_shingles", "component_id")
     by_id = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
-    kept = (links.join(numbered.select("_row", "doc_id"), "_row")
+    kept = (links.join(rows.select("row", "doc.doc_id"), "row")
             .groupBy(F.when(by_id, F.col("doc_id")).alias("same_id"), F.when(~by_id, F.col("component_id")).alias("group"))
-            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")))
-    return numbered.join(kept.select("first._row"), "_row", "left_semi").drop("_row")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select("doc.*")
