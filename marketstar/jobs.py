@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.operators.numbering import with_positions
-from marketstar.plans import approx, basket, customers, growth, operations, quality, rfm, sales, views
+from marketstar.plans import approx, basket, buyer_months, customers, growth, lost_sales, operations, quality, rfm, sales, views
 from marketstar.plans.warehouse import dim_time, dimension_for, raw_for, star_for
 from marketstar.session import new_work_dir
 from marketstar.sinks import incremental, reports, warehouse_store
@@ -454,3 +454,26 @@ def streaming_unmatched_orders(spark, source_dir, work_dir: str | None = None):
     work = work_dir or new_work_dir(spark, "matching")
     matching.run_matching(*_streams(spark, source_dir), f"{work}/rows", f"{work}/_checkpoint")
     return matching.unmatched(spark, f"{work}/rows", f"{work}/_checkpoint")
+
+
+def next_purchase_curve(spark, source_dir):
+    return customers.next_purchase_curve(_lines(spark, source_dir))
+
+
+def revenue_change_drivers(spark, source_dir):
+    return growth.revenue_change_drivers(_lines(spark, source_dir))
+
+
+def misspelt_category_report(spark, source_dir):
+    return lost_sales.misspelt_categories(raw_for(spark, source_dir), star_for(spark, source_dir))
+
+
+def unlocated_zip_sales(spark, source_dir):
+    return lost_sales.unlocated_zips(raw_for(spark, source_dir), star_for(spark, source_dir))
+
+
+def buyers_by_month_span(spark, source_dir, table_dir: str | None = None):
+    """Store the months in which each person bought, then count the distinct buyers of every span of months."""
+    table = table_dir or new_work_dir(spark, "buyer-months")
+    buyer_months.store_months(_lines(spark, source_dir), table, "all")
+    return buyer_months.buyers_by_span(spark, table)

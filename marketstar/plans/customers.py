@@ -8,6 +8,8 @@ only ever see one row per person and month.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,3 +171,22 @@ def late_delivery_by_state(purchases: DataFrame, buyer_rows: DataFrame) -> DataF
         F.count_if(F.coalesce(F.col("late"), F.lit(False))).alias("late_orders"),
     )
     return out.withColumn("late_pct", pct(F.col("late_orders"), F.col("delivered_orders")))
+
+
+def next_purchase_curve(lines_df: DataFrame, as_of: date = date(2018, 9, 3)) -> DataFrame:
+    """Share of persons still waiting for their second purchase day, per month of the first one (product-limit estimate).
+
+    Persons without a second day count as long as they have been observed, up to ``as_of``, and then drop out of the
+    estimate instead of counting as lost.
+    """
+    days = lines_df.where(F.col(PERSON).isNotNull() & (F.col("full_date") <= F.lit(as_of)))
+    # A person's distinct days are at most those of the calendar.
+    persons = days.groupBy(PERSON).agg(F.array_sort(F.collect_set("full_date")).alias("d"))
+    ended = persons.select(
+        F.trunc(F.get("d", F.lit(0)), "month").alias("cohort_month"), F.get("d", F.lit(1)).isNotNull().alias("back"),
+        F.datediff(F.coalesce(F.get("d", F.lit(1)), F.lit(as_of)), F.get("d", F.lit(0))).alias("days"))
+    counts = ended.groupBy("cohort_month", "days").agg(F.count(F.lit(1)).alias("n"), F.count_if("back").alias("returned"))
+    in_order = Window.partitionBy("cohort_month").orderBy("days")
+    risk = counts.withColumn("at_risk", F.sum("n").over(in_order.rowsBetween(0, Window.unboundedFollowing))).where("returned > 0")
+    share = F.product(1 - F.col("returned") / F.col("at_risk")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return risk.select("cohort_month", "days", "at_risk", "returned", share.alias("waiting_share"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketstar.functions.measures import pct
+from marketstar.functions.measures import TOTAL, half_up_ratio, pct
 from marketstar.plans import sales
 
 
@@ -76,3 +76,21 @@ def state_concentration(lines_df: DataFrame, n: int = 3) -> DataFrame:
         pct(F.coalesce("rest", z), F.col("total")).alias("rest_share"),
         pct(F.coalesce("bottom", z), F.col("total")).alias("bottom_share"),
     )
+
+
+def revenue_change_drivers(lines_df: DataFrame, base: int = 2017, current: int = 2018) -> DataFrame:
+    """Each category's revenue change split exactly into overall volume, value per line and shift between categories."""
+    sold = lines_df.where(F.col("year").isin(base, current) & F.col("total_amount").isNotNull())
+    amount = lambda year: F.coalesce(F.sum(F.when(F.col("year") == year, F.col("total_amount"))), F.lit(0)).cast(TOTAL)
+    per = sold.groupBy("category_english").agg(
+        amount(base).alias("base_revenue"), amount(current).alias("current_revenue"),
+        *(F.count_if(F.col("year") == year).alias(name) for year, name in ((base, "q0"), (current, "q1"))))
+    everything = Window.partitionBy()  # one row per category
+    per = per.withColumns({"all0": F.sum("q0").over(everything), "all1": F.sum("q1").over(everything)})
+    b, c = F.col("base_revenue"), F.col("current_revenue")
+    zero = F.lit(0).cast(TOTAL)
+    per = per.withColumns({
+        "volume_effect": F.coalesce(half_up_ratio(b * (F.col("all1") - F.col("all0")), F.when(F.col("q0") > 0, F.col("all0"))), zero),
+        "price_effect": F.coalesce(half_up_ratio(c * F.col("q0") - b * F.col("q1"), F.nullif("q0", F.lit(0))), zero)})
+    mix = (c - b - F.col("volume_effect") - F.col("price_effect")).cast(TOTAL)
+    return per.select("category_english", "base_revenue", "current_revenue", "volume_effect", "price_effect", mix.alias("mix_effect"))
