@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.llm.rows import numbered, without
+from marketstar.llm.rows import keyed, without
 from marketstar.llm.tokens import chunks, encode
 
 WINDOW = 10
@@ -173,6 +173,4 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, bl
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without any benchmark window, unchanged.  Each row stands for itself, also where ids repeat or are missing."""
-    rows = numbered(docs)
-    found = find_benchmark(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark)
-    return without(rows, found.filter(F.size("hits") > 0).select("doc_id"))
+    return without(docs, find_benchmark(keyed(docs), benchmark).filter(F.size("hits") > 0).select("doc_id"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.llm.quality_rules import words
-from marketstar.llm.rows import numbered
+from marketstar.llm.rows import content_key, keyed
 from marketstar.session import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -110,7 +110,7 @@ def cheapest_flow(groups: dict[tuple, int], quotas: dict, costs: Sequence[int] =
 
 
 def mix(docs: DataFrame, sources: str = "source", weights: Sequence[float] = WEIGHTS, budget: float = BUDGET,
-        seed: int = SEED, keep: Sequence[str] = ()) -> DataFrame:
+        seed: int = SEED) -> DataFrame:
     """Choose how many words the mix takes of every document.
 
     ``sources`` is a column with a source name, or with an array of them where sources overlap.  Returns
@@ -118,7 +118,7 @@ def mix(docs: DataFrame, sources: str = "source", weights: Sequence[float] = WEI
     one row per input row.  ``taken`` beyond ``size`` means repetition, never more than twice; the document at the
     edge of a partial pass gives some of its words.  Null texts have size 0; a null source is a source of its
     own, last in order.  Equal inputs and seeds give equal mixes, also where rows share a doc_id or have none: they are drawn by
-    their text too.  Columns named in ``keep`` come back beside the others.  The plan holds one entry per distinct set of
+    their text too, and rows equal in both give equal parts.  The plan holds one entry per distinct set of
     sources on the driver, whatever the number of documents.
     """
     spark = docs.sparkSession
@@ -127,7 +127,7 @@ def mix(docs: DataFrame, sources: str = "source", weights: Sequence[float] = WEI
     sized = materialize(docs.select(
         F.col("doc_id").alias("doc_id"), F.to_json(member).alias("grp"),
         F.size(words(F.coalesce(F.col("text"), F.lit("")))).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("draw"), *keep), "document-sizes")
+        F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("draw")), "document-sizes")
     slice_of = F.pmod("draw", F.lit(SLICES))
     found = {tuple(json.loads(r.grp)): r for r in sized.groupBy("grp").agg(F.sum("size").alias("size")).collect()}
     groups = {g: r.size for g, r in found.items()}
@@ -146,15 +146,15 @@ def mix(docs: DataFrame, sources: str = "source", weights: Sequence[float] = WEI
              .select(F.col("grp").alias("edge_grp"), F.col("slice").alias("edge"), (F.col("rest") - F.col("upto") + F.col("words")).alias("open")))
     placed = (sized.join(plan, F.col("grp") == F.col("plan_grp")).join(F.broadcast(materialize(edges, "slice-edges")), F.col("grp") == F.col("edge_grp"), "left")
               .withColumn("slice", slice_of))
-    before = F.coalesce(F.sum("size").over(Window.partitionBy("grp").orderBy("draw", "doc_id")
-                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    at_edge = placed.filter(F.col("slice") == F.col("edge")).withColumn(
-        "extra", F.greatest(F.lit(0), F.least(F.col("size"), F.col("open") - before)))
+    in_order = Window.partitionBy("grp").orderBy("draw")
+    before = F.coalesce(F.sum("size").over(in_order.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    share = F.floor((F.col("open") - before) / F.count("*").over(in_order.rangeBetween(0, 0)))
+    at_edge = placed.filter(F.col("slice") == F.col("edge")).withColumn("extra", F.greatest(F.lit(0), F.least(F.col("size"), share)))
     others = placed.filter(F.col("edge").isNull() | (F.col("slice") != F.col("edge"))).withColumn(
         "extra", F.when(F.col("slice") < F.col("edge"), F.col("size")).otherwise(0))
     return others.unionByName(at_edge).select(
         "doc_id", "sources", "size", "source_size", "target",
-        (F.col("passes") * F.col("size") + F.col("extra")).cast("long").alias("taken"), *keep)
+        (F.col("passes") * F.col("size") + F.col("extra")).cast("long").alias("taken"))
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
@@ -162,6 +162,6 @@ def take_mix(docs: DataFrame) -> DataFrame:
 
     Each row has its own share, also where ids repeat or are missing.  An earlier column ``words_taken`` is replaced.
     """
-    rows = numbered(docs.drop("words_taken"))
-    taken = mix(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), keep=["row"]).filter("taken > 0")
-    return rows.join(taken.select("row", F.col("taken").alias("words_taken")), "row").select("doc.*", "words_taken")
+    docs = docs.drop("words_taken")
+    taken = mix(keyed(docs)).filter("taken > 0").groupBy("doc_id").agg(F.max("taken").alias("words_taken"))
+    return docs.join(taken, content_key(docs) == taken["doc_id"]).select(*(docs[c] for c in docs.columns), "words_taken")

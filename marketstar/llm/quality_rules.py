@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.llm.rows import numbered, without
+from marketstar.llm.rows import keyed, without
 from marketstar.session import materialize
 
 WINDOW = 5
@@ -107,5 +107,4 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", doc_id: str
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, unchanged.  Each row stands for itself, also where ids repeat or are missing."""
-    rows = numbered(docs)
-    return without(rows, judge(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source")).filter(~F.col("kept")).select("doc_id"))
+    return without(docs, judge(keyed(docs)).filter(~F.col("kept")).select("doc_id"))
