@@ -33,6 +33,8 @@ ENOUGH_PARTS = 24
 SKETCH_WORDS = 16
 #: Documents with equal sets are dealt over so many tasks.
 SALTS = 16
+#: Members of one part that a task compares with all the others.
+SLICE = 1024
 
 
 def _band_edges() -> np.ndarray:
@@ -187,18 +189,26 @@ def _may_link(a: Column, b: Column, percent: int) -> Column:
 
 def near_a_hub(open_parts: DataFrame, percent: int) -> DataFrame:
     """Pairs (center, doc_id) of different groups: every part's members with one of them, drawn anew for each part."""
-    hub = F.min_by("member", F.xxhash64("key", "member.doc_id")).over(Window.partitionBy("key"))
-    hub_group = F.min_by("component", F.xxhash64("key", "member.doc_id")).over(Window.partitionBy("key"))
-    drawn = open_parts.withColumn("hub", hub).withColumn("hub_group", hub_group).filter("component != hub_group")
-    return drawn.filter(_may_link(F.col("hub"), F.col("member"), percent)).select(
-        F.col("hub.doc_id").alias("center"), F.col("member.doc_id").alias("doc_id")).distinct()
+    drawn = F.min_by(F.struct("component", "member"), F.xxhash64("key", "member.doc_id"))
+    hubs = open_parts.groupBy("key").agg(drawn.alias("hub"))
+    return (open_parts.join(hubs, "key").filter("component != hub.component")
+            .select(F.col("hub.member").alias("hub"), "member").filter(_may_link(F.col("hub"), F.col("member"), percent))
+            .select(F.col("hub.doc_id").alias("center"), F.col("member.doc_id").alias("doc_id")).distinct())
 
 
 def near_each_other(open_parts: DataFrame, percent: int) -> DataFrame:
-    """All pairs (center, doc_id) of different groups that share a part and may link."""
-    a, b = (open_parts.select("key", F.col("member").alias(side), F.col("component").alias(f"{side}_group")) for side in "ab")
+    """All pairs (center, doc_id) of different groups that share a part and may link.
+
+    A part with many members is compared in slices: each holds up to about SLICE of them and meets all.
+    """
+    slices = F.floor(F.col("n") / SLICE).cast("int") + 1
+    a = open_parts.select("key", F.pmod(F.xxhash64("member.doc_id"), slices).cast("int").alias("slice"),
+                          F.col("member").alias("a"), F.col("component").alias("a_group"))
+    b = open_parts.select("key", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
+                          F.col("member").alias("b"), F.col("component").alias("b_group"))
     near = (F.col("a_group") < F.col("b_group")) & _may_link(F.col("a"), F.col("b"), percent)
-    return a.join(b, (a["key"] == b["key"]) & near).select(F.col("a.doc_id").alias("center"), F.col("b.doc_id").alias("doc_id")).distinct()
+    return a.join(b, ["key", "slice"]).filter(near).select(
+        F.col("a.doc_id").alias("center"), F.col("b.doc_id").alias("doc_id")).distinct()
 
 
 def _relabel(rows: DataFrame, merged: DataFrame) -> DataFrame:
@@ -220,7 +230,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = materialize(known.filter("doc_id is not null and n_shingles > 0").groupBy("set_id", "n_shingles")
                        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs")), "distinct-sets")
     placed = materialize(first_of_set(known, sets), "first-of-set")
-    parts = materialize(shared_parts(slim, size, percent), "shared-parts")
+    # One document speaks for all with the same set, so copies never crowd a part.
+    speakers = slim.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    parts = materialize(shared_parts(speakers, size, percent), "shared-parts")
 
     # One pair per set and part is enough to join most groups.
     first = sets.select("set_id", F.col("first_id").alias("doc_id"))
@@ -233,13 +245,12 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     # What is left are links between sets that no center joins.  A random hub per part joins sets with many links
     # to another group, so that few pairs remain for the last step.
-    same = Window.partitionBy("key")
-    members = parts.select("key", "set_id").join(first, "set_id").join(groups, F.col("doc_id") == F.col("id"), "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    apart = (members.withColumn("least", F.min("component").over(same)).withColumn("most", F.max("component").over(same))
-             .withColumn("n", F.count("*").over(same)).filter("least != most and n > 2").select("key", "doc_id", "component"))
-    open_parts = materialize(apart.join(known.select("doc_id", "n_shingles", "sketch"), "doc_id").select(
-        "key", "component", F.struct("doc_id", "n_shingles", "sketch").alias("member")), "open-parts")
+    members = materialize(parts.select("key", "set_id").join(first, "set_id").join(groups, F.col("doc_id") == F.col("id"), "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "part-members")
+    divided = (members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
+               .filter("least != most and n > 2").select("key", "n"))
+    open_parts = materialize(members.join(divided, "key").join(known.select("doc_id", "n_shingles", "sketch"), "doc_id").select(
+        "key", "n", "component", F.struct("doc_id", "n_shingles", "sketch").alias("member")), "open-parts")
     placed = placed.join(groups, F.col("first_id") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component"))
     for choose in (near_a_hub, near_each_other):
