@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.operators.numbering import with_positions
-from marketstar.plans import approx, basket, buyer_months, customers, growth, lost_sales, operations, quality, rfm, sales, views
+from marketstar.plans import (
+    approx, basket, buyer_months, customers, growth, households, lost_sales, operations, person_history, quality, reach, rfm, sales, views,
+)
 from marketstar.plans.warehouse import dim_time, dimension_for, raw_for, star_for
 from marketstar.session import new_work_dir
 from marketstar.sinks import incremental, reports, warehouse_store
@@ -477,3 +479,23 @@ def buyers_by_month_span(spark, source_dir, table_dir: str | None = None):
     table = table_dir or new_work_dir(spark, "buyer-months")
     buyer_months.store_months(_lines(spark, source_dir), table, "all")
     return buyer_months.buyers_by_span(spark, table)
+
+
+def contact_groups(spark, source_dir):
+    return households.contact_groups(sources.load_customers(spark, source_dir), _contacts(spark, source_dir))
+
+
+def customer_address_history(spark, source_dir, path: str | None = None):
+    """Store each person's zip codes with the time each was valid; returns the stored table."""
+    raw = raw_for(spark, source_dir)
+    return reports.store_table(person_history.address_history(raw.purchases, raw.buyer_rows), path or new_work_dir(spark, "address-history"))
+
+
+def person_month_snapshots(spark, source_dir, path: str | None = None):
+    """Store how every person stood at each month's end; returns the stored table."""
+    return reports.store_table(person_history.month_snapshots(_lines(spark, source_dir)), path or new_work_dir(spark, "person-months"))
+
+
+def sales_in_reach(spark, source_dir):
+    star = star_for(spark, source_dir)
+    return reach.sales_in_reach(star.lines, star.dim_geography, raw_for(spark, source_dir).geo_points)

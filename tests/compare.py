@@ -8,7 +8,8 @@ import math
 
 import duckdb
 
-TABLES = ("category_names", "product_rows", "geo_points", "buyer_rows", "purchases", "purchase_lines", "payments")
+TABLES = ("category_names", "product_rows", "geo_points", "buyer_rows", "purchases", "purchase_lines", "payments",
+          "account_contacts")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
