@@ -16,7 +16,7 @@ from marketstar.plans import (
     approx, basket, buyer_months, customers, growth, households, lost_sales, operations, person_history, quality, reach, rfm, sales, views,
 )
 from marketstar.plans.warehouse import dim_time, dimension_for, raw_for, star_for
-from marketstar.session import new_work_dir
+from marketstar.session import new_work_dir, only_result
 from marketstar.sinks import incremental, reports, warehouse_store
 from marketstar.streaming import jobs as stream_jobs
 from marketstar.streaming import matching
@@ -443,12 +443,14 @@ def _contacts(spark, source_dir):
 
 def customer_identity_resolution(spark, source_dir):
     from marketstar.plans import models
-    return models.customer_identity_resolution(sources.load_customers(spark, source_dir), _contacts(spark, source_dir))
+    return only_result(spark, lambda: models.customer_identity_resolution(
+        sources.load_customers(spark, source_dir), _contacts(spark, source_dir)))
 
 
 def identity_linking_quality(spark, source_dir):
     from marketstar.plans import models
-    return models.linking_quality(sources.load_customers(spark, source_dir), _contacts(spark, source_dir))
+    return only_result(spark, lambda: models.linking_quality(
+        sources.load_customers(spark, source_dir), _contacts(spark, source_dir)))
 
 
 def streaming_unmatched_orders(spark, source_dir, work_dir: str | None = None):
@@ -482,7 +484,8 @@ def buyers_by_month_span(spark, source_dir, table_dir: str | None = None):
 
 
 def contact_groups(spark, source_dir):
-    return households.contact_groups(sources.load_customers(spark, source_dir), _contacts(spark, source_dir))
+    return only_result(spark, lambda: households.contact_groups(
+        sources.load_customers(spark, source_dir), _contacts(spark, source_dir)))
 
 
 def customer_address_history(spark, source_dir, path: str | None = None):

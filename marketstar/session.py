@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,6 +89,37 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/marketstar/{label}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders of the tables stored inside the running ``only_result`` call.
+_STORED: ContextVar[list[str] | None] = ContextVar("stored_tables", default=None)
+
+
+def intermediate_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder for a table that is needed only until the job's result is stored."""
+    path = new_work_dir(spark, label)
+    if (stored := _STORED.get()) is not None:
+        stored.append(path)
+    return path
+
+
+def only_result(spark: SparkSession, build: Callable[[], DataFrame], label: str = "result") -> DataFrame:
+    """Store what ``build`` returns, then delete the intermediate tables that it stored on the way.
+
+    Tables that others use later, such as a session's star, must be made before the call.
+    """
+    stored: list[str] = []
+    token = _STORED.set(stored)
+    try:
+        try:
+            result = build()
+        finally:
+            _STORED.reset(token)
+        return materialize(result, label)
+    finally:
+        for path in stored:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back.
 
@@ -95,6 +128,6 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     plans real file sizes, column pruning and filter pushdown.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, label)
+    path = intermediate_dir(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
