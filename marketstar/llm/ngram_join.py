@@ -230,7 +230,10 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = materialize(known.filter("doc_id is not null and n_shingles > 0").groupBy("set_id", "n_shingles")
                        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs")), "distinct-sets")
     placed = materialize(first_of_set(known, sets), "first-of-set")
-    parts = materialize(shared_parts(slim, size, percent), "shared-parts")
+    # One document speaks for all with the same set, so copies never crowd a part.  There are about as many sets as documents,
+    # too many to broadcast.
+    speakers = slim.hint("merge").join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    parts = materialize(shared_parts(speakers, size, percent), "shared-parts")
 
     # One pair per set and part is enough to join most groups.
     first = sets.select("set_id", F.col("first_id").alias("doc_id"))
