@@ -55,3 +55,15 @@ def test_only_the_result_of_a_job_stays(spark):
     with pytest.raises(ValueError):
         only_result(spark, broken)
     assert tables() == after
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    def shuffled():
+        manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in manager.getAllFiles().mkString("|").split("|") if "shuffle_" in name}
+
+    before = shuffled()
+    rows = spark.range(1000).repartition(4, "id")
+    stored = materialize(rows, "spread")
+    assert shuffled() <= before
+    assert stored.count() == 1000
