@@ -16,7 +16,7 @@ Layout below the warehouse folder, every table split by ``load_batch``:
                         lowest-``line_no`` row over all loads;
 * ``dim_time/``         the calendar, written once;
 * ``fact_sales/``       partitioned by ``sale_year`` and ``load_batch``;
-* ``superseded/``       per load, the orders whose fact lines it re-derived;
+* ``superseded/``       per load after the first, the orders whose fact lines it re-derived;
 * ``outdated/<input>/`` per load, the keys of staged rows that it brought newer versions of;
 * ``_batches/``         the load log: one ``started`` and one ``committed`` row per load.
 
@@ -106,7 +106,7 @@ def _next_key(spark: SparkSession, warehouse_dir: str, table: str, batch_id: str
 
 def _write_part(df: DataFrame, warehouse_dir: str, table: str, batch_id: str) -> None:
     """Write (or, on a retry, replace) one load's partition of ``table``."""
-    df.drop(BATCH).write.mode("overwrite").parquet(_path(warehouse_dir, table, f"{BATCH}={batch_id}"))
+    df.drop(BATCH).write.mode("overwrite").option("compression", "zstd").parquet(_path(warehouse_dir, table, f"{BATCH}={batch_id}"))
 
 
 # Load log ---------------------------------------------------------------------------------
@@ -269,7 +269,7 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
             changed = materialize(_newer_versions(df, _staged(spark, warehouse_dir, table, done), key), "changed_keys")
             _write_part(changed.withColumn("seq", F.lit(seq).cast("long")), warehouse_dir, f"outdated/{table}", batch_id)
             df = df.join(changed, key, "left_semi").select(df.columns)
-        df.write.mode("overwrite").parquet(_path(warehouse_dir, "staged", table, f"{BATCH}={batch_id}"))
+        _write_part(df, warehouse_dir, f"staged/{table}", batch_id)
 
     def staged(table, batches):
         return _staged(spark, warehouse_dir, table, batches)
@@ -310,24 +310,29 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
     # 3. Orders this load can change.
     all_orders = staged("purchases", now)
     all_lines = staged("purchase_lines", now)
-    moved_zips = geography.join(previous_geo, ["zip_code", "geography_key"], "left_anti").select("zip_code")
-    moved_buyers = _semi(customers, moved_zips, "zip_code").select("customer_id")
-    touched = materialize(reduce(DataFrame.unionByName, [
-        _order_ids(staged("purchase_lines", mine)),
-        _order_ids(staged("purchases", mine)),
-        _order_ids(_semi(all_orders, staged("buyer_rows", mine).select("customer_id"), "customer_id")),
-        _order_ids(_semi(all_lines, added_products.select("product_id"), "product_id")),
-        _order_ids(_semi(all_orders, moved_buyers, "customer_id")),
-    ]).distinct(), "touched_orders")
+    if done:
+        moved_zips = geography.join(previous_geo, ["zip_code", "geography_key"], "left_anti").select("zip_code")
+        moved_buyers = _semi(customers, moved_zips, "zip_code").select("customer_id")
+        touched = materialize(reduce(DataFrame.unionByName, [
+            _order_ids(staged("purchase_lines", mine)),
+            _order_ids(staged("purchases", mine)),
+            _order_ids(_semi(all_orders, staged("buyer_rows", mine).select("customer_id"), "customer_id")),
+            _order_ids(_semi(all_lines, added_products.select("product_id"), "product_id")),
+            _order_ids(_semi(all_orders, moved_buyers, "customer_id")),
+        ]).distinct(), "touched_orders")
+        all_orders, all_lines = (df.join(touched, "order_id", "left_semi") for df in (all_orders, all_lines))
+    else:
+        # A first load derives every order and has no earlier lines to mask.
+        touched = spark.createDataFrame([], "order_id string")
 
     # 4. Fact lines of the touched orders, derived again from every staged row.
-    orders = order_side(all_orders.join(touched, "order_id", "left_semi"), customers, geography)
-    lines = sales_lines(all_lines.join(touched, "order_id", "left_semi"), orders, products)
+    orders = order_side(all_orders, customers, geography)
+    lines = sales_lines(all_lines, orders, products)
     fact = _keyed(lines.select(*[c for c in FACT_COLUMNS if c != "sale_id"], "order_id", "year"),
                   "sale_id", bases["fact_sales"])
     fact = fact.select(*FACT_COLUMNS, "order_id", F.col("year").alias("sale_year"),
                        F.lit(batch_id).alias(BATCH))
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy("sale_year", BATCH).parquet(_path(warehouse_dir, "fact_sales")))
     _write_part(touched.select("order_id", F.lit(seq).alias("seq")), warehouse_dir, "superseded", batch_id)
 

@@ -161,3 +161,12 @@ def test_stopped_load_retried_after_a_later_one(spark, warehouse, monkeypatch):
     fact = incremental.read_fact(spark, warehouse, incremental.committed_batches(spark, warehouse))
     assert _fact_rows(fact) == _fact_rows(star.lines)
     assert fact.select("sale_id").distinct().count() == fact.count()
+
+
+def test_a_first_load_masks_nothing(spark, tmp_path):
+    incremental.refresh_warehouse(spark, str(tmp_path), _raw(spark, LOAD_1), "first")
+    masks = spark.read.schema("order_id string, seq long").option("recursiveFileLookup", True).parquet(f"{tmp_path}/superseded")
+    assert masks.count() == 0
+    incremental.refresh_warehouse(spark, str(tmp_path), _raw(spark, LOAD_2), "second")
+    masks = spark.read.schema("order_id string, seq long").option("recursiveFileLookup", True).parquet(f"{tmp_path}/superseded")
+    assert {r.order_id for r in masks.collect()} >= {"o1", "o2", "o3", "o4"}
