@@ -225,9 +225,12 @@ def _staged(spark: SparkSession, warehouse_dir: str, table: str, batches: dict[s
 def _newer_versions(arrived: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """Keys of ``arrived`` whose rows, repeats counted, are not just those that ``stored`` has."""
     columns = arrived.columns
-    known = stored.join(arrived.select(key).distinct(), key, "left_semi").select(columns)
-    both = arrived.withColumn("_copies", F.lit(1)).unionByName(known.withColumn("_copies", F.lit(-1)))
-    return both.dropna(subset=key).groupBy(columns).agg(F.sum("_copies").alias("_copies")).where("_copies != 0").select(key).distinct()
+    both = arrived.withColumn("_copies", F.lit(1)).unionByName(stored.select(columns).withColumn("_copies", F.lit(-1)))
+    # Dealt by key once; counting equal rows and then looking at each key needs no further shuffle.
+    counted = (both.dropna(subset=key).repartition(*key).groupBy(columns)
+               .agg(F.sum("_copies").alias("_more"), F.max("_copies").alias("_arrived")))
+    by_key = counted.groupBy(key).agg(F.max("_arrived").alias("_arrived"), F.max(F.col("_more") != 0).alias("_differs"))
+    return by_key.where("_arrived = 1 and _differs").select(key)
 
 
 def _order_ids(df: DataFrame) -> DataFrame:

@@ -105,3 +105,13 @@ def test_stop_halfway_keeps_the_old_state(spark, warehouse, monkeypatch):
     assert _stored(spark, warehouse) == _fact_rows(star.lines)
     changes = {(r.previous_status, r.order_status): r.line_count for r in incremental.status_changes(spark, warehouse, "load-0").collect()}
     assert changes == {("delivered", "returned"): 1, ("shipped", "shipped"): 1}
+
+
+def test_newer_rows_are_found_with_one_shuffle(spark, capsys):
+    columns = "order_id string, order_item_id int, price int"
+    stored = spark.createDataFrame([("a", 1, 5), ("b", 1, 5), ("c", 1, 5), ("c", 1, 5), ("d", 1, 5)], columns)
+    arrived = spark.createDataFrame([("a", 1, 5), ("b", 1, 6), ("c", 1, 5), ("e", 1, None), (None, 1, 5)], columns)
+    changed = incremental._newer_versions(arrived, stored, ["order_id", "order_item_id"])
+    changed.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(map(tuple, changed.collect())) == [("b", 1), ("c", 1), ("e", 1)]
