@@ -314,15 +314,17 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
     all_orders = staged("purchases", now)
     all_lines = staged("purchase_lines", now)
     if done:
-        moved_zips = geography.join(previous_geo, ["zip_code", "geography_key"], "left_anti").select("zip_code")
-        moved_buyers = _semi(customers, moved_zips, "zip_code").select("customer_id")
-        touched = materialize(reduce(DataFrame.unionByName, [
-            _order_ids(staged("purchase_lines", mine)),
-            _order_ids(staged("purchases", mine)),
-            _order_ids(_semi(all_orders, staged("buyer_rows", mine).select("customer_id"), "customer_id")),
-            _order_ids(_semi(all_lines, added_products.select("product_id"), "product_id")),
-            _order_ids(_semi(all_orders, moved_buyers, "customer_id")),
-        ]).distinct(), "touched_orders")
+        changed = [staged("purchase_lines", mine), staged("purchases", mine)]
+        # Earlier orders and lines are searched only for what the load brings, as each search shuffles all of them.
+        brings = {t for t in ("buyer_rows", "product_rows", "category_names", "geo_points") if not staged(t, mine).isEmpty()}
+        if "buyer_rows" in brings:
+            changed.append(_semi(all_orders, staged("buyer_rows", mine).select("customer_id"), "customer_id"))
+        if brings & {"product_rows", "category_names"}:
+            changed.append(_semi(all_lines, added_products.select("product_id"), "product_id"))
+        if "geo_points" in brings:
+            moved_zips = geography.join(previous_geo, ["zip_code", "geography_key"], "left_anti").select("zip_code")
+            changed.append(_semi(all_orders, _semi(customers, moved_zips, "zip_code").select("customer_id"), "customer_id"))
+        touched = materialize(reduce(DataFrame.unionByName, map(_order_ids, changed)).distinct(), "touched_orders")
         all_orders, all_lines = (df.join(touched, "order_id", "left_semi") for df in (all_orders, all_lines))
     else:
         # A first load derives every order and has no earlier lines to mask.

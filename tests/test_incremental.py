@@ -170,3 +170,15 @@ def test_a_first_load_masks_nothing(spark, tmp_path):
     incremental.refresh_warehouse(spark, str(tmp_path), _raw(spark, LOAD_2), "second")
     masks = spark.read.schema("order_id string, seq long").option("recursiveFileLookup", True).parquet(f"{tmp_path}/superseded")
     assert {r.order_id for r in masks.collect()} >= {"o1", "o2", "o3", "o4"}
+
+
+def test_earlier_orders_are_searched_only_for_what_a_load_brings(spark, tmp_path, monkeypatch):
+    warehouse, searched = str(tmp_path / "warehouse"), []
+    semi = incremental._semi
+    monkeypatch.setattr(incremental, "_semi", lambda df, keys, on: searched.append(on) or semi(df, keys, on))
+    incremental.refresh_warehouse(spark, warehouse, _raw(spark, LOAD_1), "first")
+    nothing = {table: [] for table in LOAD_2}
+    incremental.refresh_warehouse(spark, warehouse, _raw(spark, nothing | {"purchases": LOAD_2["purchases"]}), "orders")
+    assert searched == []
+    incremental.refresh_warehouse(spark, warehouse, _raw(spark, nothing | {"buyer_rows": LOAD_2["buyer_rows"]}), "buyers")
+    assert searched == ["customer_id"]
