@@ -41,11 +41,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
+from marketstar.functions.ids import short_ids, whole_ids
 from marketstar.functions.measures import revenue
 from marketstar.plans.warehouse import (
     FACT_COLUMNS,
@@ -166,11 +167,13 @@ def read_dimension(spark: SparkSession, warehouse_dir: str, table: str,
     return _of_batches(df, chosen).drop(BATCH)
 
 
-def read_fact(spark: SparkSession, warehouse_dir: str, batches: dict[str, int]) -> DataFrame:
-    """Fact lines of the given loads, minus lines a later one of them re-derived."""
+def read_fact(spark: SparkSession, warehouse_dir: str, batches: dict[str, int], short: bool = False) -> DataFrame:
+    """Fact lines of the given loads, minus lines a later one of them re-derived; ``short``: with ids in short form."""
     fact = _of_batches(_read(spark, _path(warehouse_dir, "fact_sales"), _schema(_FACT_SCHEMA)), batches)
     masks = _of_batches(_read(spark, _path(warehouse_dir, "superseded"),
                               _schema("order_id string, seq long")), batches).drop(BATCH)
+    if short:
+        fact, masks = short_ids(fact), short_ids(masks)
     return _unmasked(fact, masks, ["order_id"], batches).drop(BATCH)
 
 
@@ -211,26 +214,31 @@ def stored_row_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 # Refresh ----------------------------------------------------------------------------------------
 
-def _staged(spark: SparkSession, warehouse_dir: str, table: str, batches: dict[str, int]) -> DataFrame:
-    """The raw rows of the given loads, each key in the newest version that they hold."""
-    df = _of_batches(_read(spark, _path(warehouse_dir, "staged", table), SCHEMAS[table]), batches)
+def _staged(spark: SparkSession, warehouse_dir: str, table: str, batches: dict[str, int], short: bool = False) -> DataFrame:
+    """The raw rows of the given loads, each key in the newest version that they hold; ``short``: with ids in short form."""
+    shown = short_ids if short else lambda rows: rows
+    df = shown(_of_batches(_read(spark, _path(warehouse_dir, "staged", table), SCHEMAS[table]), batches))
     outdated = _path(warehouse_dir, "outdated", table)
     if table in VERSION_KEYS and len(batches) > 1 and input_bytes(spark, outdated):
         key = VERSION_KEYS[table]
         schema = StructType([f for f in SCHEMAS[table] if f.name in key]).add("seq", "long")
-        df = _unmasked(df, _of_batches(_read(spark, outdated, schema), batches).drop(BATCH), key, batches)
+        df = _unmasked(df, shown(_of_batches(_read(spark, outdated, schema), batches).drop(BATCH)), key, batches)
     return df.drop(BATCH)
 
 
-def _newer_versions(arrived: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """Keys of ``arrived`` whose rows, repeats counted, are not just those that ``stored`` has."""
+def _newer_versions(arrived: DataFrame, stored: DataFrame, key: list[str], rows: bool = False) -> DataFrame:
+    """Keys of ``arrived`` whose rows, repeats counted, are not just those that ``stored`` has; ``rows``: all rows that arrived for them."""
     columns = arrived.columns
-    both = arrived.withColumn("_copies", F.lit(1)).unionByName(stored.select(columns).withColumn("_copies", F.lit(-1)))
+    both = (short_ids(arrived.dropna(subset=key)).withColumn("_copies", F.lit(1))
+            .unionByName(short_ids(stored.select(columns).dropna(subset=key)).withColumn("_copies", F.lit(-1))))
     # Dealt by key once; counting equal rows and then looking at each key needs no further shuffle.
-    counted = (both.dropna(subset=key).repartition(*key).groupBy(columns)
-               .agg(F.sum("_copies").alias("_more"), F.max("_copies").alias("_arrived")))
-    by_key = counted.groupBy(key).agg(F.max("_arrived").alias("_arrived"), F.max(F.col("_more") != 0).alias("_differs"))
-    return by_key.where("_arrived = 1 and _differs").select(key)
+    counted = (both.repartition(*key).groupBy(columns)
+               .agg(F.sum("_copies").alias("_more"), F.count_if(F.col("_copies") > 0).alias("_arrived")))
+    differs = F.max(F.col("_more") != 0).over(Window.partitionBy(*key))
+    newer = counted.withColumn("_differs", differs).where("_differs and _arrived > 0")
+    if rows:
+        return whole_ids(newer.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_arrived"))).select(columns))
+    return whole_ids(newer.select(key).distinct())
 
 
 def _order_ids(df: DataFrame) -> DataFrame:
@@ -268,16 +276,16 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
     # 1. Stage the raw rows of this load.
     for table, df in new.tables().items():
         if table in newer:
-            key = VERSION_KEYS[table]
-            changed = materialize(_newer_versions(df, _staged(spark, warehouse_dir, table, done), key), "changed_keys")
-            _write_part(changed.withColumn("seq", F.lit(seq).cast("long")), warehouse_dir, f"outdated/{table}", batch_id)
-            df = df.join(changed, key, "left_semi").select(df.columns)
+            df = _newer_versions(df, _staged(spark, warehouse_dir, table, done), VERSION_KEYS[table], rows=True)
         _write_part(df, warehouse_dir, f"staged/{table}", batch_id)
 
-    def staged(table, batches):
-        return _staged(spark, warehouse_dir, table, batches)
+    def staged(table, batches, short=False):
+        return _staged(spark, warehouse_dir, table, batches, short)
 
     mine = {batch_id: seq}
+    for table in newer:
+        changed = staged(table, mine).select(*VERSION_KEYS[table], F.lit(seq).cast("long").alias("seq"))
+        _write_part(changed, warehouse_dir, f"outdated/{table}", batch_id)
 
     # 2. Dimensions.
     _write_part(_keyed(staged("buyer_rows", mine).select(
@@ -310,29 +318,36 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, new: RawInputs,
     products = read_dimension(spark, warehouse_dir, "dim_products", now)
     geography = read_dimension(spark, warehouse_dir, "dim_geography", now)
 
-    # 3. Orders this load can change.
-    all_orders = staged("purchases", now)
-    all_lines = staged("purchase_lines", now)
+    # 3. Orders this load can change; ids stay in short form until the fact lines are made.
+    all_orders = staged("purchases", now, short=True)
+    all_lines = staged("purchase_lines", now, short=True)
+    buyers = short_ids(customers)
     if done:
-        changed = [staged("purchase_lines", mine), staged("purchases", mine)]
+        changed = [staged("purchase_lines", mine, short=True), staged("purchases", mine, short=True)]
         # Earlier orders and lines are searched only for what the load brings, as each search shuffles all of them.
-        brings = {t for t in ("buyer_rows", "product_rows", "category_names", "geo_points") if not staged(t, mine).isEmpty()}
+        brings = {t for t in SCHEMAS if t != "purchases" and not staged(t, mine).isEmpty()}
         if "buyer_rows" in brings:
-            changed.append(_semi(all_orders, staged("buyer_rows", mine).select("customer_id"), "customer_id"))
+            changed.append(_semi(all_orders, staged("buyer_rows", mine, short=True).select("customer_id"), "customer_id"))
         if brings & {"product_rows", "category_names"}:
-            changed.append(_semi(all_lines, added_products.select("product_id"), "product_id"))
+            changed.append(_semi(all_lines, short_ids(added_products.select("product_id")), "product_id"))
         if "geo_points" in brings:
             moved_zips = geography.join(previous_geo, ["zip_code", "geography_key"], "left_anti").select("zip_code")
-            changed.append(_semi(all_orders, _semi(customers, moved_zips, "zip_code").select("customer_id"), "customer_id"))
-        touched = materialize(reduce(DataFrame.unionByName, map(_order_ids, changed)).distinct(), "touched_orders")
-        all_orders, all_lines = (df.join(touched, "order_id", "left_semi") for df in (all_orders, all_lines))
+            changed.append(_semi(all_orders, _semi(buyers, moved_zips, "zip_code").select("customer_id"), "customer_id"))
+        touched = materialize(whole_ids(reduce(DataFrame.unionByName, map(_order_ids, changed)).distinct()), "touched_orders")
+        found = short_ids(touched)
+        all_lines = all_lines.join(found, "order_id", "left_semi")
+        if "purchases" in newer and not brings:
+            # Only these orders are touched, and none of their earlier rows counts any more.
+            all_orders = staged("purchases", mine, short=True)
+        else:
+            all_orders = all_orders.join(found, "order_id", "left_semi")
     else:
         # A first load derives every order and has no earlier lines to mask.
         touched = spark.createDataFrame([], "order_id string")
 
     # 4. Fact lines of the touched orders, derived again from every staged row.
-    orders = order_side(all_orders, customers, geography)
-    lines = sales_lines(all_lines, orders, products)
+    orders = order_side(all_orders, buyers, geography)
+    lines = whole_ids(sales_lines(all_lines, orders, short_ids(products)))
     fact = _keyed(lines.select(*[c for c in FACT_COLUMNS if c != "sale_id"], "order_id", "year"),
                   "sale_id", bases["fact_sales"])
     fact = fact.select(*FACT_COLUMNS, "order_id", F.col("year").alias("sale_year"),
@@ -355,7 +370,8 @@ def status_changes(spark: SparkSession, warehouse_dir: str, since: str) -> DataF
     batches = committed_batches(spark, warehouse_dir)
     earlier = {b: seq for b, seq in batches.items() if seq <= batches[since]}
     # Repeated rows of an order are copies, so any of them has its status.
-    before = _staged(spark, warehouse_dir, "purchases", earlier).groupBy("order_id").agg(F.min("order_status").alias("previous_status"))
-    return (read_fact(spark, warehouse_dir, batches).join(before, "order_id", "left")
+    before = (_staged(spark, warehouse_dir, "purchases", earlier, short=True)
+              .groupBy("order_id").agg(F.min("order_status").alias("previous_status")))
+    return (read_fact(spark, warehouse_dir, batches, short=True).join(before, "order_id", "left")
             .groupBy("previous_status", "order_status")
             .agg(F.count(F.lit(1)).alias("line_count"), revenue().alias("revenue")))

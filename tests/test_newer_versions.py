@@ -115,3 +115,16 @@ def test_newer_rows_are_found_with_one_shuffle(spark, capsys):
     changed.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert sorted(map(tuple, changed.collect())) == [("b", 1), ("c", 1), ("e", 1)]
+
+
+def test_newer_rows_come_whole_from_the_same_shuffle(spark, capsys):
+    columns = "order_id string, order_item_id int, price int"
+    # One id is written as real ones are, so that both forms of an id are restored.
+    real = "8cb6188806081261ae0652d7c776c6ec"
+    stored = spark.createDataFrame([("a", 1, 5), (real, 1, 5), ("c", 1, 5), ("d", 1, 5), ("d", 1, 7), ("f", 1, 5)], columns)
+    arrived = spark.createDataFrame([("a", 1, 5), (real, 1, 6), ("c", 1, 5), ("c", 1, 5), ("d", 1, 5), ("e", 1, None), (None, 1, 5)], columns)
+    changed = incremental._newer_versions(arrived, stored, ["order_id", "order_item_id"], rows=True)
+    changed.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(map(tuple, changed.collect()), key=str) == sorted(
+        [(real, 1, 6), ("c", 1, 5), ("c", 1, 5), ("d", 1, 5), ("e", 1, None)], key=str)
